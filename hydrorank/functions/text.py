@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space, including tabs and no-break spaces.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Every Unicode white-space character (those Python's str.strip removes):
+# ASCII controls and space, next line, no-break space, ogham space, the
+# U+2000..U+200A spaces, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def trim_unicode(col: Column) -> Column:
     """Strip surrounding white space of every kind (``trim`` only strips spaces)."""
-    return F.regexp_replace(col, r"(?U)" + _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_region(col: Column) -> Column:
     """Region text without any digit and without surrounding white space."""
-    return trim_unicode(F.regexp_replace(col, r"[0-9]", ""))
+    return trim_unicode(F.translate(col, "0123456789", ""))
 
 
 def clean_city(col: Column) -> Column:
@@ -32,7 +36,7 @@ def parse_decimal_comma(col: Column) -> Column:
     (optional sign, digits, optional fraction) is accepted, so ``<0,5``,
     ``1.234,5``, ``nan`` and words are NULL.
     """
-    text = F.regexp_replace(trim_unicode(col), ",", ".")
+    text = F.translate(trim_unicode(col), ",", ".")
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
@@ -41,16 +45,13 @@ _DATE_TEXT = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})( [0-9]{1,2}:[0-9]{2}:
 
 
 def parse_day_first_date(col: Column) -> Column:
-    """Date of a day-first text, NULL for impossible dates and any other text."""
-    text = col
-    ok = text.rlike(_DATE_TEXT)
-    canonical = F.concat_ws(
-        "/",
-        F.regexp_extract(text, _DATE_TEXT, 1),
-        F.regexp_extract(text, _DATE_TEXT, 3),
-        F.regexp_extract(text, _DATE_TEXT, 4),
-    )
-    return F.when(ok, F.try_to_date(canonical, "d/M/yyyy"))
+    """Date of a day-first text, NULL for impossible dates and any other text.
+
+    One pattern check, then the date part (before any time) with dashes made
+    slashes is parsed strictly; no regex extraction per field.
+    """
+    day_part = F.substring_index(F.translate(col, "-", "/"), " ", 1)
+    return F.when(col.rlike(_DATE_TEXT), F.try_to_date(day_part, "d/M/yyyy"))
 
 
 _TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"

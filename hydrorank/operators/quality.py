@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hydrorank.functions.constants import (
     HARDNESS_PARAMETER, HARDNESS_RANGE, NON_POTABILITY_WEIGHTS, PH_PARAMETER, PH_RANGE, WATER_LIMITS,
 )
+from hydrorank.sources.scratch import materialize
 from hydrorank.functions.text import (
     clean_city, clean_region, parse_day_first_date, parse_decimal_comma, trim_unicode,
 )
@@ -189,7 +190,9 @@ def quality_table(raw: DataFrame) -> DataFrame:
     """
     lines = read_quality_register(raw).where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
     latest = latest_readings(lines.repartition("city", "sample_date"))
-    return non_potability_score(municipal_quality(summarize_latest(latest)))
+    # One row per city: written once, so the global pH extremes and the
+    # scores read it back instead of replaying the whole register.
+    return non_potability_score(materialize(municipal_quality(summarize_latest(latest)), "municipal-quality"))
 
 
 def decode_sample_text(df: DataFrame, text: str = "readings_text") -> DataFrame:
