@@ -36,7 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return data_dir("sf0.01")
+    """The table folder the comparison tests read: sf0.01, or TEST_TABLES (e.g. odd)."""
+    return data_dir(os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
