@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrorank.operators import audit as au
 from hydrorank.operators import scoring as sc
-from hydrorank.plans.drought import run_drought_job
+from hydrorank.plans.drought import drought_table
 from hydrorank.plans.ranking import ranking
 from hydrorank.sources.tables import Tables
 
@@ -52,5 +52,5 @@ def top_concentration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    drought = run_drought_job(spark, tables_dir)
+    drought = drought_table(spark, tables_dir)
     return au.join_coverage(t.census_sections, sc.towns(t.municipalities), drought, t.regions)

@@ -19,7 +19,8 @@ from hydrorank.operators import drought as dr
 from hydrorank.operators import spatial as sp
 from hydrorank.operators.scoring import towns
 from hydrorank.sources.sinks import write_parquet
-from hydrorank.sources.tables import Tables, work_dir
+from hydrorank.sources.snapshots import input_fingerprint, rebuild, reuse_or_build
+from hydrorank.sources.tables import Tables, table_path, work_dir
 
 STATION_LINK_TYPE = "array<struct<station_code:string,station:string,distance_km:double,risk_norm:double>>"
 
@@ -87,12 +88,31 @@ def drought_table_path(spark: SparkSession, tables_dir: str, escalate: bool = Fa
     return work_dir(spark, folder_tag(tables_dir), name)
 
 
+DROUGHT_INPUTS = ("reservoir_levels", "reservoir_geocodes", "municipalities", "spi_stations")
+
+
+def _drought_fingerprint(spark: SparkSession, tables_dir: str, escalate: bool) -> str:
+    inputs = [table_path(tables_dir, name) for name in DROUGHT_INPUTS]
+    return input_fingerprint(spark, inputs, extra=f"drought escalate={escalate}")
+
+
 def run_drought_job(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                     escalate: bool = False) -> DataFrame:
-    """Compute the municipal drought table, overwrite it at ``output_path`` and return it read back."""
+    """Compute the municipal drought table, overwrite it at ``output_path`` and return it read back.
+
+    The table is always rebuilt; its input fingerprint is recorded so that
+    later jobs needing it can reuse it while the inputs stay the same.
+    """
     path = output_path or drought_table_path(spark, tables_dir, escalate)
-    write_parquet(drought_scores(Tables(spark, tables_dir), escalate), path)
-    return spark.read.parquet(path)
+    return rebuild(spark, path, _drought_fingerprint(spark, tables_dir, escalate),
+                   lambda: drought_scores(Tables(spark, tables_dir), escalate))
+
+
+def drought_table(spark: SparkSession, tables_dir: str, escalate: bool = False) -> DataFrame:
+    """The municipal drought table as a model input: rebuilt only when its inputs changed."""
+    return reuse_or_build(spark, drought_table_path(spark, tables_dir, escalate),
+                          _drought_fingerprint(spark, tables_dir, escalate),
+                          lambda: drought_scores(Tables(spark, tables_dir), escalate))
 
 
 # ------------------------------------------------------------ query entry points

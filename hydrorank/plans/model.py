@@ -9,7 +9,7 @@ from hydrorank.operators import impute as im
 from hydrorank.operators import quality as q
 from hydrorank.operators.scoring import towns
 from hydrorank.functions.text import clean_city
-from hydrorank.plans.drought import run_drought_job
+from hydrorank.plans.drought import drought_table
 from hydrorank.plans.ranking import build_ranking
 from hydrorank.sources.scratch import materialize
 from hydrorank.sources.tables import Tables
@@ -49,7 +49,7 @@ def imputation_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranking_with_imputed_potability_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The section ranking with missing town non-potability filled by the learned model."""
     t = Tables(spark, tables_dir)
-    drought = run_drought_job(spark, tables_dir)
+    drought = drought_table(spark, tables_dir)
     filled = materialize(imputed_potability(t), "imputed-potability")
     return build_ranking(t, drought, non_potability=filled)
 
@@ -74,7 +74,7 @@ def ranking_from_raw_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     otherwise from the municipal table's measured value.
     """
     t = Tables(spark, tables_dir)
-    drought = run_drought_job(spark, tables_dir)
+    drought = drought_table(spark, tables_dir)
     measured = towns(t.municipalities).select(*KEYS, F.col("non_potability").alias("_table"))
     merged = (measured.join(register_potability(t), KEYS, "left")
               .select(*KEYS, F.coalesce(F.col("non_potability"), F.col("_table")).alias("non_potability")))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import SCORE_WEIGHTS, TOP_N
 from hydrorank.operators import scoring as sc
-from hydrorank.plans.drought import drought_table_path, folder_tag, run_drought_job
+from hydrorank.plans.drought import DROUGHT_INPUTS, drought_table, drought_table_path, folder_tag, run_drought_job
+from hydrorank.sources.snapshots import input_fingerprint, reuse_or_build
 from hydrorank.sources.scratch import materialize
 from hydrorank.sources.sinks import write_csv
 from hydrorank.sources.tables import Tables, path_exists, table_path, work_dir
@@ -46,11 +47,21 @@ def build_ranking(t: Tables, drought: DataFrame, weights: Sequence[tuple[str, fl
     return sc.weighted_score(filled, weights).select(*sc.RANKING_COLUMNS)
 
 
+RANKING_INPUTS = ("census_sections", "municipalities", "regions", *DROUGHT_INPUTS)
+
+
 def ranking(spark: SparkSession, tables_dir: str, escalate: bool = False, approximate: bool = False) -> DataFrame:
-    """Ranking of the sections in one tables folder, with a freshly written drought table."""
+    """Ranking of the sections in one tables folder, as a table rebuilt only when its inputs change."""
     sc.validate_weights([name for name, _ in SCORE_WEIGHTS])
-    drought = run_drought_job(spark, tables_dir, escalate=escalate)
-    return materialize(build_ranking(Tables(spark, tables_dir), drought, approximate=approximate), "ranking")
+    variant = f"ranking escalate={escalate} approximate={approximate} weights={SCORE_WEIGHTS!r}"
+    fingerprint = input_fingerprint(spark, [table_path(tables_dir, n) for n in RANKING_INPUTS], extra=variant)
+    name = "ranking" + ("_escalated" if escalate else "") + ("_approx" if approximate else "")
+
+    def build() -> DataFrame:
+        drought = drought_table(spark, tables_dir, escalate=escalate)
+        return build_ranking(Tables(spark, tables_dir), drought, approximate=approximate)
+
+    return reuse_or_build(spark, work_dir(spark, folder_tag(tables_dir), name), fingerprint, build)
 
 
 def run_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -61,8 +72,8 @@ def run_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     so a restart gives the same files.
     """
     sc.validate_weights([name for name, _ in SCORE_WEIGHTS], weights)
-    out = output_dir or work_dir(spark, folder_tag(tables_dir), "ranking")
-    drought = run_drought_job(spark, tables_dir)
+    out = output_dir or work_dir(spark, folder_tag(tables_dir), "ranking_job")
+    drought = drought_table(spark, tables_dir)
     full = build_ranking(Tables(spark, tables_dir), drought, weights).orderBy(*sc.ranking_order())
     write_csv(full, f"{out}/full")
     written = spark.read.schema(full.schema).option("header", True).csv(f"{out}/full")
@@ -90,14 +101,14 @@ def dedupe_first_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_grains_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    drought = run_drought_job(spark, tables_dir)
+    drought = drought_table(spark, tables_dir)
     return grains(Tables(spark, tables_dir), drought).select(
         "section_id", "codauto", "cpro", "cmun", "generation_norm", "drought_score", "drought_norm",
         "non_potability_norm", "region", "region_norm")
 
 
 def _imputed(spark: SparkSession, tables_dir: str, approximate: bool) -> DataFrame:
-    drought = run_drought_job(spark, tables_dir)
+    drought = drought_table(spark, tables_dir)
     joined = materialize(grains(Tables(spark, tables_dir), drought), "grains")
     return sc.impute_median(joined, approximate=approximate).select(
         "section_id", "codauto", "drought_norm", "drought_imputed")

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the ranking, audit and lookup jobs return.
 
 Complete queries over the input tables registered as views under their own
-names; the drought score comes from the drought reference query, so these
+names; the drought score comes from the drought job's SQL, so these
 check the whole chain from raw inputs.
 """
 
@@ -34,7 +34,7 @@ SELECT row_no, cpro, cmun, municipality, codauto, lat, lon, generation_l_day, ge
 FROM (SELECT *, row_number() OVER (PARTITION BY cpro, cmun ORDER BY row_no) AS rn FROM municipalities) WHERE rn = 1
 """
 
-# The drought reference query, as a relation.
+# The drought job's SQL, as a relation.
 _DROUGHT_CTE = f"drought AS ({DROUGHT_JOB_SQL})"
 
 GRAINS_CTE = f"""{_DROUGHT_CTE}, {_REGIONS_CTE},
