@@ -79,24 +79,22 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     """
     groups = list(group_cols)
     ranks = value_ranks(df, value, groups, buckets)
-    rows = []
-    for name, p in probs.items():
+    # n is the same on every row of a group, so each probability's two
+    # neighbouring order statistics are picked by one conditional aggregate.
+    picks = []
+    for i, p in enumerate(probs.values()):
         pos = F.lit(float(p)) * (F.col("n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        rows.append(ranks.where(_holds_rank(lo) | _holds_rank(hi)).select(
-            *groups, F.lit(name).alias("quantile"), pos.alias("pos"),
-            F.when(_holds_rank(lo), F.col("value")).alias("v_lo"),
-            F.when(_holds_rank(hi), F.col("value")).alias("v_hi"),
-        ))
-    picked = rows[0]
-    for extra in rows[1:]:
-        picked = picked.unionByName(extra)
-    per_q = picked.groupBy(*groups, "quantile").agg(
-        F.first("pos").alias("pos"), F.max("v_lo").alias("v_lo"), F.max("v_hi").alias("v_hi"))
-    result = per_q.select(
-        *groups, "quantile",
-        (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    return result.groupBy(*groups).pivot("quantile", list(probs)).agg(F.first("q"))
+        picks += [
+            F.max(F.when(_holds_rank(F.floor(pos)), F.col("value"))).alias(f"_lo{i}"),
+            F.max(F.when(_holds_rank(F.ceil(pos)), F.col("value"))).alias(f"_hi{i}"),
+        ]
+    agg = ranks.groupBy(*groups).agg(F.max("n").alias("_n"), *picks)
+    outs = []
+    for i, (name, p) in enumerate(probs.items()):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return agg.select(*groups, *outs)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: dict[str, float],
