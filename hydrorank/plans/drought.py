@@ -224,3 +224,19 @@ def haversine_km_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
     return joined.select("section_id", "cpro", "cmun",
                          haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon")).alias("distance_km"))
+
+
+def reservoir_reach_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per linked reservoir: how many towns it serves and how far they are.
+
+    A reservoir linked to many towns weighs on many drought scores, so this
+    shows where one reservoir's risk spreads furthest.
+    """
+    links = reservoir_links(Tables(spark, tables_dir))
+    pairs = links.select("cpro", "cmun", "zone", F.explode("reservoirs").alias("r"))
+    return pairs.groupBy(F.col("r.reservoir").alias("reservoir")).agg(
+        F.max("zone").alias("zone"),
+        F.count(F.lit(1)).alias("towns"),
+        F.min("r.distance_km").alias("min_km"),
+        F.avg("r.distance_km").alias("mean_km"),
+        F.max("r.distance_km").alias("max_km"))

@@ -165,6 +165,13 @@ stress AS (
 
 RESERVOIR_STRESS_SQL = f"WITH {RESERVOIR_STRESS_CTE} SELECT * FROM stress"
 
+RESERVOIR_REACH_SQL = f"""
+WITH {LINKS_CTE}
+SELECT k.reservoir, max(t.zone) AS zone, count(*) AS towns, min(k.distance_km) AS min_km,
+  avg(k.distance_km) AS mean_km, max(k.distance_km) AS max_km
+FROM kept k JOIN tz t USING (cpro, cmun) GROUP BY k.reservoir
+"""
+
 UNMATCHED_TOWNS_SQL = f"""
 WITH {LINKS_CTE},
 lonely AS (SELECT * FROM tz WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.cpro = tz.cpro AND k.cmun = tz.cmun))
@@ -233,6 +240,7 @@ REFERENCE_SQL = {
     "reservoir_points": RESERVOIR_POINTS_SQL,
     "reservoir_stress": RESERVOIR_STRESS_SQL,
     "unmatched_towns": UNMATCHED_TOWNS_SQL,
+    "reservoir_reach": RESERVOIR_REACH_SQL,
     "blend_stations": BLEND_STATIONS_SQL,
     "drought_job": DROUGHT_JOB_SQL,
     "drought_job_escalated": DROUGHT_JOB_ESCALATED_SQL,

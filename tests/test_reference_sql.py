@@ -24,6 +24,7 @@ CASES = {
     "reservoir_points": drought.reservoir_points_query,
     "reservoir_stress": drought.reservoir_stress_query,
     "unmatched_towns": drought.unmatched_towns_query,
+    "reservoir_reach": drought.reservoir_reach_query,
     "blend_stations": drought.blend_stations_query,
     "drought_job": drought.drought_job_query,
     "drought_job_escalated": drought.drought_job_escalated_query,
