@@ -23,13 +23,15 @@ RANKING_COLUMNS = (
 )
 
 
-def minmax_scale(df: DataFrame, column: str, output: str) -> DataFrame:
+def minmax_scale(df: DataFrame, column: str, output: str, values: DataFrame | None = None) -> DataFrame:
     """Add ``output`` = (x - min) / (max - min) over the non-null values of ``column``.
 
     A NULL stays NULL. When every value is NULL or the column is constant,
-    every row (NULL ones included) gets 0.0.
+    every row (NULL ones included) gets 0.0. ``values``, when given, is a
+    smaller table holding the same set of values of ``column``; the extremes
+    are taken from it instead of from ``df``.
     """
-    stats = df.agg(F.min(column).alias("_mn"), F.max(column).alias("_mx"))
+    stats = (df if values is None else values).agg(F.min(column).alias("_mn"), F.max(column).alias("_mx"))
     x, mn, mx = F.col(column), F.col("_mn"), F.col("_mx")
     scaled = F.when(mx.isNull() | (mx == mn), F.lit(0.0)).otherwise((x - mn) / (mx - mn))
     return df.crossJoin(F.broadcast(stats)).withColumn(output, scaled).drop("_mn", "_mx")
@@ -74,7 +76,11 @@ def join_grains(sections: DataFrame, town_rows: DataFrame, drought: DataFrame, r
     joined = (sections.join(municipal, ["cpro", "cmun"], "left")
               .join(composite, ["codauto"], "left"))
     joined = joined.withColumn("non_potability_norm", F.col("non_potability") / 100.0)
-    return minmax_scale(joined, "drought_score", "drought_norm")
+    # The sections' drought values are those of the towns some section points
+    # to: take the extremes there, over distinct keys, not over a second pass
+    # of the section join.
+    reached = municipal.join(sections.select("cpro", "cmun").distinct(), ["cpro", "cmun"], "left_semi")
+    return minmax_scale(joined, "drought_score", "drought_norm", values=reached)
 
 
 def impute_median(df: DataFrame, column: str = "drought_norm", group: str = "codauto",
