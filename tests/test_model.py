@@ -52,3 +52,19 @@ def test_imputation_keeps_measured_values_and_flags_predictions(spark, sf001):
             assert got["non_potability"] is None and not got["imputed"]
         else:
             assert got["imputed"] and 0.0 <= got["non_potability"] <= 100.0
+
+
+def test_alternative_rankings_keep_one_row_per_section(spark, sf001):
+    sections = Tables(spark, sf001).census_sections.count()
+    for job in (model.ranking_with_imputed_potability_query, model.ranking_from_raw_query):
+        ranked = job(spark, sf001)
+        rows = ranked.select("section_id", "score", "non_potability_norm").collect()
+        assert len(rows) == sections == len({r["section_id"] for r in rows})
+        assert all(0.0 <= r["score"] <= 1.0 for r in rows if r["score"] is not None)
+
+
+def test_imputed_ranking_scores_at_least_as_many_sections(spark, sf001):
+    from hydrorank.plans.ranking import ranking
+    plain = ranking(spark, sf001).where("score IS NOT NULL").count()
+    filled = model.ranking_with_imputed_potability_query(spark, sf001).where("score IS NOT NULL").count()
+    assert filled >= plain
