@@ -9,6 +9,7 @@ parsed by the jobs themselves.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -92,6 +93,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (or hydrorank.output.dir) to a shared folder")
     root = root.rstrip("/")
-    if "://" not in root and not root.startswith("/"):
+    # Keep URIs (hdfs://..., s3a://..., file:/...) as they are; make bare local paths absolute.
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root) and not root.startswith("/"):
         root = os.path.abspath(root)
     return "/".join([root, "hydrorank", *parts])
