@@ -73,8 +73,12 @@ def run_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     sc.validate_weights([name for name, _ in SCORE_WEIGHTS], weights)
     out = output_dir or work_dir(spark, folder_tag(tables_dir), "ranking_job")
-    drought = drought_table(spark, tables_dir)
-    full = build_ranking(Tables(spark, tables_dir), drought, weights).orderBy(*sc.ranking_order())
+    if tuple(weights) == tuple(SCORE_WEIGHTS):
+        # The default ranking is kept as a table rebuilt only when inputs change.
+        unordered = ranking(spark, tables_dir)
+    else:
+        unordered = build_ranking(Tables(spark, tables_dir), drought_table(spark, tables_dir), weights)
+    full = unordered.orderBy(*sc.ranking_order())
     write_csv(full, f"{out}/full")
     written = spark.read.schema(full.schema).option("header", True).csv(f"{out}/full")
     write_csv(sc.top_sections(written, top_n).drop("rank"), f"{out}/top", single_file=True)
