@@ -98,12 +98,14 @@ def nearest_neighbours(left: DataFrame, right: DataFrame, k: int, left_keys: Seq
     (+ match_cols and payload columns). Returns one row per (left point, neighbour)
     with ``distance_km`` and ``nn_rank`` (1 = nearest; ties by ``right_key``).
 
-    The search radius doubles each round. A left point is finished once k
+    The search radius grows fourfold each round (the first radius comes from the
+    right side's density, so most points finish in the first round and only
+    sparse leftovers go further). A left point is finished once k
     neighbours lie within the radius, since no farther point can displace them;
     only unfinished points go round again. The last round covers the whole
     sphere, so points with fewer than k possible neighbours get all of them.
-    Each round's result is written to the shared checkpoint folder, so later rounds and the final union
-    read it back instead of recomputing the lineage.
+    Each round's result is written to the shared checkpoint folder, so later
+    rounds and the final union read it back instead of recomputing the lineage.
     """
     keys = list(left_keys)
     points = materialize(left.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "knn-left")
@@ -132,7 +134,7 @@ def nearest_neighbours(left: DataFrame, right: DataFrame, k: int, left_keys: Seq
         if final:
             break
         finished_count += top.where(F.col("nn_rank") == 1).count()
-        radius *= 2.0
+        radius *= 4.0
     if not found:
         found.append(_candidate_pairs(points, located_right, 1.0, match_cols).limit(0)
                      .withColumn("nn_rank", F.lit(1)))
