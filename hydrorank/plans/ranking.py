@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import SCORE_WEIGHTS, TOP_N
 from hydrorank.operators import scoring as sc
-from hydrorank.plans.drought import DROUGHT_INPUTS, drought_table, drought_table_path, folder_tag, run_drought_job
+from hydrorank.plans.drought import DROUGHT_INPUTS, drought_table, drought_table_path, folder_tag
 from hydrorank.sources.snapshots import input_fingerprint, reuse_or_build
 from hydrorank.sources.scratch import materialize
 from hydrorank.sources.sinks import write_csv
@@ -194,7 +194,7 @@ def check_model_inputs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def read_model_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_drought_job(spark, tables_dir)
+    drought_table(spark, tables_dir)
     paths = {name: table_path(tables_dir, name) for name in ("census_sections", "municipalities", "regions")}
     paths["municipal_drought"] = drought_table_path(spark, tables_dir)
     return check_model_inputs(spark, paths)

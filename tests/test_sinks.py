@@ -34,3 +34,21 @@ def test_geocode_rerun_appends_nothing(spark, sf001):
     names = [r["name"] for r in second.collect()]
     assert len(names) == len(set(names))
     assert unresolved == spark.read.parquet(cache).where("lat IS NULL").count()
+
+
+def test_model_inputs_report_every_absent_input_at_once(spark, sf001):
+    import pytest
+
+    from hydrorank.plans.ranking import check_model_inputs
+    from hydrorank.sources.tables import table_path
+    missing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = {"census_sections": table_path(sf001, "census_sections"), "regions": table_path(sf001, "regions"),
+             "municipalities": os.path.join(missing, "municipalities"),
+             "municipal_drought": os.path.join(missing, "drought")}
+    with pytest.raises(FileNotFoundError) as err:
+        check_model_inputs(spark, paths)
+    assert "municipalities" in str(err.value) and "municipal_drought" in str(err.value)
+    present = {k: v for k, v in paths.items() if k in ("census_sections", "regions")}
+    rows = {r["input"]: r for r in check_model_inputs(spark, present).collect()}
+    assert rows["census_sections"]["present"] and rows["census_sections"]["missing_columns"] == []
+    assert rows["regions"]["rows"] == Tables(spark, sf001).regions.count()
