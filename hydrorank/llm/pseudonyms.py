@@ -146,7 +146,12 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
             .withColumn("n_replaced", F.when(F.col("_found").isNull(), 0).otherwise(changed)).drop("_found"))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting hydrorank.pseudonym.key; without it, a public one that only suits trial runs."""
+    return spark.conf.get("hydrorank.pseudonym.key", "trial run")
+
+
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced by linked pseudonyms."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get("hydrorank.pseudonym.key", "set hydrorank.pseudonym.key to a secret"))
+    return pseudonymise(docs, session_key(spark))
