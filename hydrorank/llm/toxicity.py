@@ -64,12 +64,18 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, steps: tuple[int, ...] = GR
     none = SeverityModel(np.zeros(0, np.int32), np.zeros(0), np.full(len(steps) + 1, 30.0))
     if not n_bad:
         return none
-    found, before = features(texts)
-    row = np.repeat(np.arange(len(texts)), np.diff(before))
-    pair, count = np.unique(row.astype(np.int64) * N_FEATURES + found, return_counts=True)
-    row, feature = pair // N_FEATURES, pair % N_FEATURES
-    bad = np.bincount(feature[toxic[row]], minlength=N_FEATURES)
-    good = np.bincount(feature[~toxic[row]], minlength=N_FEATURES)
+    parts = [slice(at, min(at + 200, len(texts))) for at in range(0, len(texts), 200)]  # bounds the memory
+
+    def counted(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, before = features(texts[part])
+        row = np.repeat(np.arange(part.start, part.stop), np.diff(before))
+        pair, count = np.unique(row * N_FEATURES + found, return_counts=True)
+        return pair // N_FEATURES, pair % N_FEATURES, count
+
+    bad, good = np.zeros(N_FEATURES, np.int32), np.zeros(N_FEATURES, np.int32)
+    for row, feature, _ in map(counted, parts):
+        np.add.at(bad, feature[toxic[row]], 1)
+        np.add.at(good, feature[~toxic[row]], 1)
     # Kept: features whose texts are toxic far more often than texts are on the whole.
     odds = np.log((bad + 0.1) / (n_bad + 0.2)) - np.log((good + 0.1) / (n_good + 0.2))
     kept = np.flatnonzero((bad >= 3) & (odds > 3))
@@ -77,8 +83,8 @@ def fit_severity(texts: pa.Array, toxic: np.ndarray, steps: tuple[int, ...] = GR
         return none
     column = np.full(N_FEATURES, -1)
     column[kept] = np.arange(len(kept))
-    use = column[feature] >= 0
-    row, col, value = row[use], column[feature[use]], count[use].astype(float)
+    kept_only = [(row[use], column[feature[use]], count[use].astype(float)) for row, feature, count in map(counted, parts) for use in [column[feature] >= 0]]
+    row, col, value = map(np.concatenate, zip(*kept_only))
     marked = np.bincount(row, value, len(texts)) / 2
     grade = np.where(toxic, 1 + np.searchsorted(steps, marked, "right"), 0)
     over = grade[:, None] > np.arange(len(steps) + 1)
@@ -105,7 +111,7 @@ def severity(texts: pa.Array, weights: np.ndarray, thresholds: np.ndarray) -> np
     return _sigmoid((total[before[1:]] - total[before[:-1]])[:, None] - thresholds)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 3) -> SeverityModel:
+def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 15_000, seed: int = 3) -> SeverityModel:
     """Fit on at most ``max_rows`` labelled documents, picked by a seeded hash of their id."""
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows))
