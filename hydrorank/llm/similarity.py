@@ -14,6 +14,7 @@ with each other. So components are exact without a comparison of all pairs in a
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +31,12 @@ SHINGLE = 5
 #: Least similarity, in hundredths.
 SIMILAR = 75
 #: Counters of shingle frequency (4 bytes each). They only order shingles, so collisions cost time, never links.
-COUNTERS = 1 << 20
-BLOCK = 1 << 15
+COUNTERS = 1 << 22
+BLOCK = 1 << 16
 #: Largest set that may count as small.
-MOST_SMALL = 100
+MOST_SMALL = 12
+#: Similar sets of more than ENOUGH_FROM shingles share at least ENOUGH keys.
+ENOUGH, ENOUGH_FROM = 6, 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -62,25 +65,25 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 for hashes in shingle_sets(part["text"]):
-                    np.add.at(total, (hashes % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
+                    total[(hashes % np.uint64(COUNTERS)).astype(np.int64)] += 1
         yield blocks(dict(enumerate(total.reshape(-1, BLOCK))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                part = np.frombuffer(counts.as_buffer(), np.uint32)
-                total[block] = total[block] + part if block in total else part.copy()
+                part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+                total[block] = total[block] + part if block in total else part
         yield blocks(total)
 
     def blocks(found: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"block": pa.array(found.keys(), pa.int32()), "counts": pa.array([x.tobytes() for x in found.values()], pa.binary())})
+        return pa.RecordBatch.from_pydict({"block": pa.array(found.keys(), pa.int32()), "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in found.values()], pa.binary())})
 
     schema = "block int, counts binary"
     parts = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
     total = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
     for block, counts in zip(parts["block"].to_pylist(), parts["counts"].to_pylist()):
-        total[block] = np.frombuffer(counts, np.uint32)
+        total[block] = np.frombuffer(zlib.decompress(counts), np.uint32)
     return total.reshape(-1)
 
 
@@ -97,8 +100,8 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 for hashes in shingle_sets(part["text"]):
                     n = len(hashes)
                     count = often[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
-                    first = np.argsort(count, kind="stable")[: n - least_overlap(n) + 2]
-                    load = int(np.maximum(count[first[:-1]], chance).sum()) - int(chance) * max(0, len(first) - 1)
+                    first = np.argsort(count, kind="stable")[: n - least_overlap(n) + (2 if n <= ENOUGH_FROM else ENOUGH)]
+                    load = int(np.maximum(count[first], chance).sum()) - int(chance) * len(first)
                     rows.append((n, int(hashes.sum(dtype=np.uint64).view(np.int64)), int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), load, hashes[first].view(np.int64)))
                 n, h1, h2, load, rare = zip(*rows)
                 rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32), np.concatenate(rare))
@@ -137,7 +140,7 @@ def join_keys(sets: DataFrame, boundary: int) -> DataFrame:
                     a, b = np.triu_indices(len(rare), 1)
                     own.append(mix(mix(rare[a]) + rare[b]))
                 if 100 * n > SIMILAR * boundary:
-                    own.append(rare[:-1])
+                    own.append(rare[:-1] if n <= ENOUGH_FROM else rare)
                 found += own
                 size.append(sum(map(len, own)))
             at = np.repeat(np.arange(len(size)), size)
@@ -161,6 +164,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
+def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole sets of all documents in some pairs."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return materialize(full_sets(docs.join(asked, "doc_id", "left_semi")), "sets")
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
@@ -169,6 +178,13 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def often_enough(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sizes n and m that meet under as many keys as similar sets must."""
+    few = F.least("n", "m") <= ENOUGH_FROM
+    sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
+    return pairs.where(sizes).groupBy("a", "b", "n", "m").agg(F.count("*").alias("keys")).where(few | (F.col("keys") >= ENOUGH)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest document reachable by links) of every document.
 
@@ -181,20 +197,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     alone = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = join_keys(alone, small_boundary(signed))
-    hubs = keys.groupBy("key").agg(F.count("*").alias("sets"), F.min("doc_id").alias("hub")).where("sets > 1").drop("sets")
-    lists = materialize(keys.join(hubs, "key"), "lists")
-    sets = materialize(full_sets(docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")), "sets")
-    pairs = lists.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialize(similar(pairs, sets), "links")
-    # What the hubs have not joined is compared directly, if the sizes allow it.
+    hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.max("doc_id").alias("last")).where("hub.doc_id < last")
+    lists = materialize(keys.join(hubs.select("key", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("m")), "key"), "lists")
+    # First every set with the hubs of its lists.
+    pairs = materialize(often_enough(lists.where("doc_id <> a").withColumnRenamed("doc_id", "b")), "pairs")
+    links = materialize(similar(pairs, sets_of(docs, pairs)), "links")
+    # What the hubs have not joined is compared directly.
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
-    apart = lists.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    apart = lists.select("key", "doc_id", "n").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = materialize(apart.join(mixed, "key"), "apart")
     other = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = (apart.withColumnRenamed("doc_id", "a").join(other, "key")
-            .where((F.col("component") < F.col("other")) & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))).select("a", "b").distinct())
-    more = similar(rest.join(pairs, ["a", "b"], "left_anti"), sets)
+    rest = often_enough(apart.withColumnRenamed("doc_id", "a").join(other, "key").where("component < other"))
+    tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = materialize(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = similar(rest, sets_of(docs, rest))
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     return (signed.select("doc_id", F.col("n").alias("n_shingles"), "n", "h1", "h2").join(first, ["n", "h1", "h2"], "left").join(final, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
