@@ -8,7 +8,7 @@ over all sets puts the boundary between small and large. Sets near the boundary
 every pair above the threshold shares a key.
 
 Groups of copies stay cheap. Equal sets count as one. In each list all sets are compared
-with one hub first; only sets that are then still in different components are compared
+with a hub first; only sets that are then still in different components are compared
 with each other. So components are exact without a comparison of all pairs in a group.
 """
 
@@ -37,6 +37,8 @@ BLOCK = 1 << 16
 MOST_SMALL = 12
 #: Similar sets of more than ENOUGH_FROM shingles share at least ENOUGH keys.
 ENOUGH, ENOUGH_FROM = 6, 16
+#: Hubs that the sets of a group are compared with in a round, and the rounds.
+HUBS, HUB_ROUNDS = 6, 1
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -178,11 +180,19 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def often_enough(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sizes n and m that meet under as many keys as similar sets must."""
-    few = F.least("n", "m") <= ENOUGH_FROM
+def often_enough(pairs: DataFrame, hubs: bool = False) -> DataFrame:
+    """The pairs (a, b) of sizes n and m that meet under as many keys as similar sets must.
+
+    What two large sets share beyond their keys lies among the frequent shingles of one of
+    them, so the keys must make up the rest of the overlap that the threshold asks for. A hub
+    stands for a part of a set's keys only; there a few are enough to try a pair.
+    """
+    least = lambda n: F.ceil(SIMILAR * F.col(n) / 100)
+    overlap = F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
+    need = F.lit(ENOUGH // 2) if hubs else overlap - F.greatest(least("n"), least("m")) + ENOUGH
     sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
-    return pairs.where(sizes).groupBy("a", "b", "n", "m").agg(F.count("*").alias("keys")).where(few | (F.col("keys") >= ENOUGH)).select("a", "b")
+    met = pairs.where(sizes).groupBy("a", "b", "n", "m").agg(F.count("*").alias("keys"))
+    return met.where((F.least("n", "m") <= ENOUGH_FROM) | (F.col("keys") >= need)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -197,19 +207,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     alone = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = join_keys(alone, small_boundary(signed))
-    hubs = keys.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.max("doc_id").alias("last")).where("hub.doc_id < last")
-    lists = materialize(keys.join(hubs.select("key", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("m")), "key"), "lists")
-    # First every set with the hubs of its lists.
-    pairs = materialize(often_enough(lists.where("doc_id <> a").withColumnRenamed("doc_id", "b")), "pairs")
-    links = materialize(similar(pairs, sets_of(docs, pairs)), "links")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
+    lists = materialize(keys.join(shared, "key"), "lists")
+    apart = lists.withColumn("component", F.col("doc_id"))
+    links = tried = None
+    for turn in range(HUB_ROUNDS):
+        # Every set with some hubs of its lists: near copies of one text that differ too much
+        # from one hub resemble another, and the hubs each other.
+        order = F.xxhash64(F.lit(turn), F.pmod("key", F.lit(HUBS)), "doc_id")
+        hubs = apart.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "n", "component")).alias("hub"))
+        near = (apart.join(hubs, "key").where("component <> hub.component")
+                .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"),
+                        F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("n")).otherwise(F.col("hub.n")).alias("n"),
+                        F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("hub.n")).otherwise(F.col("n")).alias("m")))
+        pairs = materialize(often_enough(near, hubs=True), "pairs")
+        found = materialize(similar(pairs, sets_of(docs, pairs)), "links")
+        links, tried = (found, pairs) if links is None else (links.unionByName(found), tried.unionByName(pairs))
+        joined = connected_components(links).withColumnRenamed("node", "doc_id")
+        apart = lists.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+        apart = materialize(apart.join(mixed, "key"), "apart")
     # What the hubs have not joined is compared directly.
-    joined = connected_components(links).withColumnRenamed("node", "doc_id")
-    apart = lists.select("key", "doc_id", "n").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = materialize(apart.join(mixed, "key"), "apart")
     other = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = often_enough(apart.withColumnRenamed("doc_id", "a").join(other, "key").where("component < other"))
-    tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
+    rest = often_enough(apart.withColumnRenamed("doc_id", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & sizes))
     rest = materialize(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     more = similar(rest, sets_of(docs, rest))
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
