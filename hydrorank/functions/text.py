@@ -41,7 +41,7 @@ def parse_decimal_comma(col: Column) -> Column:
 
 
 # Day-first dates: d/M/yyyy or d-M-yyyy, optionally followed by a time that is dropped.
-_DATE_TEXT = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})( [0-9]{1,2}:[0-9]{2}:[0-9]{2})?$"
+_DATE_TEXT = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})( ([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 
 
 def parse_day_first_date(col: Column) -> Column:
@@ -54,14 +54,19 @@ def parse_day_first_date(col: Column) -> Column:
     return F.when(col.rlike(_DATE_TEXT), F.try_to_date(day_part, "d/M/yyyy"))
 
 
-_TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]$"
 
 
 def parse_day_first_timestamp(col: Column) -> Column:
-    """Naive timestamp of ``d/M/yyyy H:mm:ss`` text; a missing time part gives NULL."""
+    """Naive timestamp of ``d/M/yyyy H:mm:ss`` text; a missing time part gives NULL.
+
+    Date and time are put together without a time zone, so hours that a zone skips stay as written.
+    """
+    part = lambda k: F.split_part(F.substring_index(col, " ", -1), F.lit(":"), F.lit(k))
     return F.when(
         col.rlike(_TIMESTAMP_TEXT),
-        F.try_to_timestamp(col, F.lit("d/M/yyyy H:m:s")).cast("timestamp_ntz"),
+        F.try_to_date(F.substring_index(col, " ", 1), "d/M/yyyy").cast("timestamp_ntz") + F.try_make_interval(
+            hours=part(1).cast("int"), mins=part(2).cast("int"), secs=part(3).cast("int")),
     )
 
 

@@ -136,7 +136,7 @@ def percentile_scale(risk: DataFrame, column: str = "risk_total", output: str =
 
 def is_own_station(town: Column, station: Column) -> Column:
     """The lower-cased town name equals one white-space token of the station name."""
-    tokens = F.split(F.lower(station), r"\s+")
+    tokens = F.split(F.lower(station), r"(?U)\s+")
     return F.array_contains(tokens, F.lower(town))
 
 

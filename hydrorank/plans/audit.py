@@ -24,7 +24,7 @@ def driver_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_driver_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return au.driver_profile(ranking(spark, tables_dir, approximate=True), approximate=True)
+    return au.driver_profile(ranking(spark, tables_dir), approximate=True)
 
 
 def driver_histogram_query(spark: SparkSession, tables_dir: str) -> DataFrame:

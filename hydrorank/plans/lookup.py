@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,5 +78,6 @@ def geocode_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cache_path = work_dir(spark, folder_tag(tables_dir), "geocode_cache", uuid.uuid4().hex)
     seed_cache(spark, t.reservoir_geocodes, cache_path)
-    result, _ = run_geocode_job(spark, t.reservoir_levels, t.gazetteer, cache_path)
+    result, unresolved = run_geocode_job(spark, t.reservoir_levels, t.gazetteer, cache_path)
+    logging.getLogger(__name__).info("%s names could not be resolved", unresolved)
     return result

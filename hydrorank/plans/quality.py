@@ -9,8 +9,9 @@ from hydrorank.functions.text import clean_city
 from hydrorank.operators import quality as q
 from hydrorank.operators.scoring import towns
 from hydrorank.plans.drought import folder_tag
+from hydrorank.sources.scratch import materialize
 from hydrorank.sources.sinks import write_parquet
-from hydrorank.sources.tables import Tables, work_dir
+from hydrorank.sources.tables import Tables, path_exists, work_dir
 
 QUALITY_COLUMNS = ("city", "region", "province", "ph_mean", "hardness_mean", "n_ok", "n_fail",
                    "samples", "potable_samples", "non_potability")
@@ -33,20 +34,28 @@ def ingest_register(raw: DataFrame, table_path: str, quarantine_path: str,
                     blocks: tuple[int, int] | None = None, block_rows: int = INGEST_BLOCK_ROWS) -> None:
     """Write every register line, typed and flagged, plus the flagged lines to a quarantine.
 
-    Lines are grouped into blocks of ``block_rows`` consecutive row numbers and
-    each block is a partition that a write replaces as a whole. Ingesting in
-    pieces (``blocks`` = first and last block) or again after a stop therefore
-    leaves every row_no exactly once.
+    Lines are grouped into blocks of ``block_rows`` consecutive row numbers; each
+    block is a partition that a write replaces as a whole. A piece may hold any part
+    of a block: stored lines that it does not hold stay, those that it holds are
+    replaced. So pieces, repeated pieces and corrected pieces leave every row_no
+    exactly once. The quarantine is derived from the written table.
     """
     block = F.floor(F.col("row_no") / block_rows).cast("long")
     src = raw.withColumn("row_block", block)
     if blocks is not None:
         src = src.where(F.col("row_block").between(*blocks))
     typed = q.quality_register_ingest(src).withColumn("row_block", F.floor(F.col("row_no") / block_rows).cast("long"))
-    flagged = typed.where(F.col("bad_city") | F.col("bad_date") | F.col("bad_value"))
-    for df, path in ((typed, table_path), (flagged, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("row_block").parquet(path))
+    spark = raw.sparkSession
+    if path_exists(spark, table_path):
+        typed = materialize(typed, "register_piece")
+        stored = (spark.read.parquet(table_path).withColumn("row_block", F.col("row_block").cast("long"))
+                  .join(typed.select("row_block").distinct(), "row_block", "left_semi")
+                  .join(typed.select("row_no"), "row_no", "left_anti"))
+        typed = materialize(typed.unionByName(stored), "register_blocks")
+    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("row_block").parquet(table_path))
+    flagged = spark.read.parquet(table_path).where(F.col("bad_city") | F.col("bad_date") | F.col("bad_value"))
+    write_parquet(flagged, quarantine_path)
 
 
 # ------------------------------------------------------------ query entry points

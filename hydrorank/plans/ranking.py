@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hydrorank.functions.constants import SCORE_WEIGHTS, TOP_N
 from hydrorank.operators import scoring as sc
 from hydrorank.plans.drought import DROUGHT_INPUTS, drought_table, drought_table_path, folder_tag
-from hydrorank.sources.snapshots import input_fingerprint, reuse_or_build
+from hydrorank.sources.snapshots import current_folder, input_fingerprint, reuse_or_build
 from hydrorank.sources.scratch import materialize
 from hydrorank.sources.sinks import write_csv
 from hydrorank.sources.tables import Tables, path_exists, table_path, work_dir
@@ -50,9 +50,20 @@ def build_ranking(t: Tables, drought: DataFrame, weights: Sequence[tuple[str, fl
 RANKING_INPUTS = ("census_sections", "municipalities", "regions", *DROUGHT_INPUTS)
 
 
+def require_columns(spark: SparkSession, tables_dir: str) -> None:
+    """Raise one error naming every column that the ranking needs and the files themselves lack.
+
+    Reading with a declared schema would turn an absent column into nulls.
+    """
+    missing = [f"{name}.{column}" for name, columns in MODEL_INPUT_COLUMNS.items() if name != "municipal_drought"
+               for column in sorted(set(columns) - set(spark.read.parquet(table_path(tables_dir, name)).columns))]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
 def ranking(spark: SparkSession, tables_dir: str, escalate: bool = False, approximate: bool = False) -> DataFrame:
     """Ranking of the sections in one tables folder, as a table rebuilt only when its inputs change."""
-    sc.validate_weights([name for name, _ in SCORE_WEIGHTS])
+    require_columns(spark, tables_dir)
     variant = f"ranking escalate={escalate} approximate={approximate} weights={SCORE_WEIGHTS!r}"
     fingerprint = input_fingerprint(spark, [table_path(tables_dir, n) for n in RANKING_INPUTS], extra=variant)
     name = "ranking" + ("_escalated" if escalate else "") + ("_approx" if approximate else "")
@@ -72,6 +83,7 @@ def run_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     so a restart gives the same files.
     """
     sc.validate_weights([name for name, _ in SCORE_WEIGHTS], weights)
+    require_columns(spark, tables_dir)
     out = output_dir or work_dir(spark, folder_tag(tables_dir), "ranking_job")
     if tuple(weights) == tuple(SCORE_WEIGHTS):
         # The default ranking is kept as a table rebuilt only when inputs change.
@@ -194,7 +206,11 @@ def check_model_inputs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def read_model_tables_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    drought_table(spark, tables_dir)
     paths = {name: table_path(tables_dir, name) for name in ("census_sections", "municipalities", "regions")}
-    paths["municipal_drought"] = drought_table_path(spark, tables_dir)
+    sources = paths | {name: table_path(tables_dir, name) for name in DROUGHT_INPUTS}
+    absent = sorted(name for name, path in sources.items() if not path_exists(spark, path))
+    if absent:
+        raise FileNotFoundError(f"missing model inputs: {', '.join(absent)}")
+    drought_table(spark, tables_dir)
+    paths["municipal_drought"] = current_folder(spark, drought_table_path(spark, tables_dir))
     return check_model_inputs(spark, paths)

@@ -9,10 +9,12 @@ back when the fingerprint still matches and rebuilds it otherwise.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrorank.functions import constants
 from hydrorank.sources.sinks import write_parquet
 
 _STAMP = "_inputs_fingerprint"
@@ -25,8 +27,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: str = "") -> str:
-    """Hash of every input file's path, size and modification time (folders listed recursively)."""
-    parts = [extra]
+    """Hash of the default constants and of every input file's path, size and modification time (folders listed recursively)."""
+    rules = sorted((name, repr(value)) for name, value in vars(constants).items() if name.isupper())
+    parts = [extra, repr(rules)]
     for path in sorted(paths):
         fs, jpath = _fs(spark, path)
         if not fs.exists(jpath):
@@ -61,15 +64,22 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest build of the derived table named ``path``."""
+    return (_read_text(spark, f"{path}.current") or f" {path}").split(" ", 1)[1]
+
+
 def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path`` if it was built from the same inputs, else ``build()`` written there.
+    """The newest build of the table named ``path`` if its inputs are unchanged, else a new build.
 
-    The fingerprint file starts with an underscore, so parquet readers skip it;
-    it is written after the table, so a stopped build is never reused.
+    Every build has a folder of its own, so tables already handed out stay readable. The
+    note of the newest one is written last, so a stopped build is never reused.
     """
-    if _read_text(spark, f"{path}/{_STAMP}") == fingerprint:
-        return spark.read.parquet(path)
-    return rebuild(spark, path, fingerprint, build)
+    if (_read_text(spark, f"{path}.current") or "").split(" ", 1)[0] != fingerprint:
+        folder = f"{path}-{uuid.uuid4().hex}"
+        build().write.parquet(folder)
+        _write_text(spark, f"{path}.current", f"{fingerprint} {folder}")
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def rebuild(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:

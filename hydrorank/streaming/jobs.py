@@ -23,11 +23,11 @@ from hydrorank.sources.tables import SCHEMAS, path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's files as a stream, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A table's files as a stream, with its declared schema; the table may be files or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _write_batch(df: DataFrame, log: str, batch_id: int) -> None:
@@ -116,10 +116,11 @@ def stream_geocode_cache(spark: SparkSession, source_dir: str, cache_dir: str, g
                          seed: DataFrame | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Resolve each new reservoir name once as the weekly report streams in; return the whole cache.
 
-    ``seed`` (name, lat, lon) starts an empty cache. Rows added by the
+    ``seed`` (name, lat, lon) starts a cache that does not exist yet; without it the cache starts empty. Rows added by the
     stream are flagged ``is_new``.
     """
-    if seed is not None and not path_exists(spark, cache_dir):
+    if not path_exists(spark, cache_dir):
+        seed = spark.createDataFrame([], "name string, lat double, lon double") if seed is None else seed
         seed.select("name", "lat", "lon").write.parquet(f"{cache_dir}/batch=-1")
     names = read_stream(spark, source_dir, "reservoir_levels", files_per_batch).select("reservoir")
     writer = names.writeStream.outputMode("append").foreachBatch(_geocode_batch(cache_dir, gazetteer))
