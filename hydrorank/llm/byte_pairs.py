@@ -28,6 +28,8 @@ from hydrorank.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered per Python worker; the memory then starts afresh.
 KNOWN = 1_000_000
+#: Rows that one recursive query may gather. It keeps every round, so long words go on in another query.
+GATHERED = 4_000_000
 
 ENCODE = """
 WITH RECURSIVE state AS (
@@ -44,10 +46,10 @@ WITH RECURSIVE state AS (
                CASE WHEN pos = rank & 4294967295 THEN after ELSE next END,
                CASE WHEN pos = rank & 4294967295 THEN (rank >> 32)::INTEGER ELSE token END
         FROM state s JOIN best ON best.word = s.word
-        WHERE pos <> gone
+        WHERE pos <> gone AND round < $rounds
     )
 )
-SELECT word, token FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round) ORDER BY word, pos
+SELECT round, word, pos, next, token FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
 """
 
 DECODE = "SELECT text, string_agg(piece, '' ORDER BY pos) AS piece FROM tokens JOIN vocabulary USING (token) GROUP BY text"
@@ -85,10 +87,18 @@ class BytePairs:
             size = np.array([len(data) for _, data in part])
             token = self.byte[np.frombuffer(b"".join(data for _, data in part), np.uint8)]
             pos = np.arange(size.sum())
-            self._table("start", {"word": np.repeat(np.arange(len(part)), size).astype(np.int32), "pos": pos, "next": pos + 1, "token": token})
-            found = self.db.execute(ENCODE).fetchnumpy()
-            ends = np.searchsorted(found["word"], np.arange(len(part)), "right").tolist()
-            ids, begin = np.asarray(found["token"]).astype("<u4").tobytes(), 0
+            state, done = {"word": np.repeat(np.arange(len(part)), size).astype(np.int32), "pos": pos, "next": pos + 1, "token": token}, []
+            while len(state["word"]):
+                self._table("start", state)
+                rounds = max(2, GATHERED // len(state["word"]))
+                found = {name: np.asarray(column) for name, column in self.db.execute(ENCODE, {"rounds": rounds}).fetchnumpy().items()}
+                open_ = found.pop("round") == rounds
+                done.append([found[name][~open_] for name in ("word", "pos", "token")])
+                state = {name: column[open_] for name, column in found.items()}
+            word, place, token = map(np.concatenate, zip(*done))
+            order = np.lexsort((place, word))
+            ends = np.searchsorted(word[order], np.arange(len(part)), "right").tolist()
+            ids, begin = token[order].astype("<u4").tobytes(), 0
             for (word, _), end in zip(part, ends):
                 self.known[word], begin = ids[4 * begin : 4 * end], end
 

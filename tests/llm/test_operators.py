@@ -152,3 +152,12 @@ def test_licences_are_found_by_family(spark, no_docs):
 def test_checksums_of_ids_are_those_of_their_bytes(spark, docs):
     pieces = packing.pack(docs.where("doc_id = 3"))
     assert pieces.selectExpr("crc32(ids) AS c", "ids").first()["c"] == zlib.crc32(bytes(pieces.first()["ids"]))
+
+
+def test_long_words_go_on_in_further_queries(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
+        ranks = file.read()
+    texts = ["the" * 40 + " unbelievably", "x" * 90, None, ""]
+    whole = byte_pairs.BytePairs(ranks).encode(texts)
+    monkeypatch.setattr(byte_pairs, "GATHERED", 600)
+    assert byte_pairs.BytePairs(ranks).encode(texts) == whole
