@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import (
@@ -56,6 +56,37 @@ def reservoir_risk(levels: DataFrame) -> DataFrame:
     return risk_from_annual(reservoir_annual_fill(levels))
 
 
+def reservoir_risk_by_basin(levels: DataFrame) -> DataFrame:
+    """Drought risk per (basin, reservoir), beside the risk that the name alone gets when namesakes merge."""
+    annual = levels.groupBy("basin", "reservoir", F.year("reading_time").alias("year")).agg(
+        F.avg("stored").alias("stored_mean"), F.avg("capacity").alias("capacity_mean"))
+    own = annual.groupBy("basin", "reservoir").agg(
+        F.avg("stored_mean").alias("stored_mean"), F.avg("capacity_mean").alias("capacity_mean"))
+    fill = F.when(F.col("capacity_mean") != 0, F.col("stored_mean") / F.col("capacity_mean"))
+    basins = own.groupBy(F.col("reservoir").alias("name")).agg(F.count("basin").alias("basins"))
+    merged = reservoir_risk(levels).select(F.col("reservoir").alias("merged_name"), F.col("risk").alias("merged_risk"))
+    return (own.withColumn("fill", fill).withColumn("risk", F.lit(1.0) - F.col("fill"))
+            .join(merged, F.col("reservoir").eqNullSafe(F.col("merged_name")), "left")
+            .join(basins, F.col("reservoir").eqNullSafe(F.col("name")), "left")
+            .select("basin", "reservoir", "stored_mean", "capacity_mean", "fill", "risk", "merged_risk", "basins"))
+
+
+def reservoir_fill_anomaly(levels: DataFrame) -> DataFrame:
+    """Fill of each reservoir and month, less the mean fill of that calendar month over all years.
+
+    Only rows with both volumes count. A month whose mean capacity is 0 has no fill and
+    does not enter the normal.
+    """
+    both = levels.where(F.col("stored").isNotNull() & F.col("capacity").isNotNull())
+    monthly = both.groupBy("basin", "reservoir", F.year("reading_time").alias("year"), F.month("reading_time").alias("month")).agg(
+        F.avg("stored").alias("stored"), F.avg("capacity").alias("capacity"))
+    # One row per year in each window, so it stays small however often a month is reported.
+    season = Window.partitionBy("basin", "reservoir", "month")
+    return (monthly.withColumn("fill", F.when(F.col("capacity") != 0, F.col("stored") / F.col("capacity")))
+            .withColumn("normal", F.avg("fill").over(season)).withColumn("years", F.count("fill").over(season))
+            .select("basin", "reservoir", "year", "month", "fill", "normal", (F.col("fill") - F.col("normal")).alias("anomaly"), "years"))
+
+
 def reservoir_namesakes(raw: DataFrame) -> DataFrame:
     """Reservoir names reported under two or more basins, over the whole report."""
     return (raw.where(F.col("reservoir").isNotNull())

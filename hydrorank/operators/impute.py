@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import GEO_CLUSTERS, IMPUTATION_CENTRE
 from hydrorank.functions.geo import haversine_km
+from hydrorank.sources.scratch import materialize
 
 SEED = 42
+#: Degrees that a centre may still move in the last round.
+SETTLED = 1e-11
 
 
 def _nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]:
@@ -31,16 +34,17 @@ def _nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]
     return best["i"], best["d"]
 
 
-def geo_clusters(points: DataFrame, keys: list[str], k: int = GEO_CLUSTERS, max_rounds: int = 200) -> DataFrame:
+def geo_clusters(points: DataFrame, keys: list[str], k: int = GEO_CLUSTERS, max_rounds: int = 1000) -> DataFrame:
     """Converged k-means partition of located points on (lat, lon).
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then run as
     DataFrame aggregates until every centre is the mean of its members, so
     each point is also closest to its own centre. An emptied cluster restarts
     at the point farthest from its centre. Output per point: cluster,
-    centre_lat, centre_lon, distance.
+    centre_lat, centre_lon, distance. Raises when ``max_rounds`` do not suffice.
     """
-    located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*keys, "lat", "lon")
+    # Every round reads the points, so they are written once.
+    located = materialize(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(*keys, "lat", "lon"), "cluster-points")
     distinct = located.select("lat", "lon").distinct().count()
     k = min(k, distinct)
     if k == 0:
@@ -64,9 +68,13 @@ def geo_clusters(points: DataFrame, keys: list[str], k: int = GEO_CLUSTERS, max_
             idx2, dist2 = _nearest_centre(new)
             far = located.select("lat", "lon", dist2.alias("d")).orderBy(F.col("d").desc()).first()
             new[empty] = (far["lat"], far["lon"])
-        if new == centres:
-            break
+        # Sums in another order differ in their last digits, so centres need not repeat exactly.
+        moved = max(abs(a - b) for old, centre in zip(centres, new) for a, b in zip(old, centre))
         centres = new
+        if moved <= SETTLED:
+            break
+    else:
+        raise RuntimeError(f"clusters still move after {max_rounds} rounds")
     idx, dist = _nearest_centre(centres)
     lookup = F.array(*(F.struct(F.lit(a).alias("lat"), F.lit(b).alias("lon")) for a, b in centres))
     assigned = located.select(*keys, "lat", "lon", idx.alias("cluster"), dist.alias("distance"))

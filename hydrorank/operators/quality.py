@@ -7,7 +7,7 @@ when a caller asks for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import (
@@ -157,6 +157,29 @@ def municipal_quality(samples: DataFrame) -> DataFrame:
     )
 
 
+def limit_breach_episodes(latest: DataFrame) -> DataFrame:
+    """Unbroken runs of failing samples per city and parameter, from one reading per city, day and parameter.
+
+    Readings without a value neither extend nor end a run. ``worst_excess`` is the largest
+    distance from the broken limit, ``ended`` the day of the next passing sample, if any.
+    """
+    bound = F.element_at(_limits_map(), F.col("parameter"))
+    series = Window.partitionBy("city", "parameter")
+    graded = (latest.where(F.col("value").isNotNull())
+              .select("city", "parameter", "sample_date", grade(F.col("parameter"), F.col("value")).alias("ok"),
+                      F.greatest(F.col("value") - bound["hi"], bound["lo"] - F.col("value")).alias("excess")))
+    # A passing sample opens the next stretch; failing ones after it belong to that stretch.
+    stretch = F.count_if("ok").over(series.orderBy("sample_date").rowsBetween(Window.unboundedPreceding, 0))
+    runs = graded.withColumn("stretch", stretch).groupBy("city", "parameter", "stretch").agg(
+        F.min(F.when(~F.col("ok"), F.col("sample_date"))).alias("first_date"),
+        F.max(F.when(~F.col("ok"), F.col("sample_date"))).alias("last_date"),
+        F.count_if(~F.col("ok")).alias("samples"),
+        F.max(F.when(~F.col("ok"), F.col("excess"))).alias("worst_excess"),
+        F.min(F.when(F.col("ok"), F.col("sample_date"))).alias("passed"))
+    return (runs.withColumn("ended", F.lead("passed").over(series.orderBy("stretch"))).where("samples > 0")
+            .select("city", "parameter", "first_date", "last_date", "samples", "worst_excess", "ended"))
+
+
 def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS) -> DataFrame:
     """Add ``non_potability``: hardness, pH deviation and failure penalties, clipped to 0-100.
 
@@ -201,8 +224,8 @@ def decode_sample_text(df: DataFrame, text: str = "readings_text") -> DataFrame:
     ``None``, ``nan`` and any non-numeric value give a NULL value. ``{}`` or a
     NULL text give one row with NULL parameter and value.
     """
-    # Bare Python tokens are not JSON: turn them into null before parsing.
-    as_json = F.regexp_replace(F.col(text), r":\s*(None|nan|NaN|inf|-inf)\s*(?=[,}])", ": null")
+    # Bare words are not JSON, so every bare value is quoted; only those that are numbers count below.
+    as_json = F.regexp_replace(F.col(text), r"""(['"]\s*:\s*)([^'"\s,}][^,}]*)""", "$1\"$2\"")
     parsed = F.from_json(as_json, "map<string,string>", {"allowSingleQuotes": "true"})
     exploded = df.select(*(c for c in df.columns if c != text), F.explode_outer(parsed).alias("parameter", "_v"))
     number = trim_unicode(F.col("_v"))

@@ -226,6 +226,27 @@ def haversine_km_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                          haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon")).alias("distance_km"))
 
 
+def reservoir_risk_by_basin_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dr.reservoir_risk_by_basin(typed_levels(Tables(spark, tables_dir)))
+
+
+def reservoir_fill_anomaly_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dr.reservoir_fill_anomaly(typed_levels(Tables(spark, tables_dir)))
+
+
+def station_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how many towns link to it and how far they are; stations without towns are kept."""
+    t = Tables(spark, tables_dir)
+    stations = t.spi_stations.select("station_code", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"))
+    near = sp.nearest_neighbours(towns(t.municipalities).select("cpro", "cmun", "lat", "lon"), stations,
+                                 NEAREST_STATIONS, ["cpro", "cmun"], "station_code")
+    served = near.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("towns"), F.count_if(F.col("nn_rank") == 1).alias("nearest_towns"),
+        F.min("distance_km").alias("min_km"), F.avg("distance_km").alias("mean_km"), F.max("distance_km").alias("max_km"))
+    return (t.spi_stations.select("station_code", "station").join(served, "station_code", "left")
+            .fillna(0, ["towns", "nearest_towns"]))
+
+
 def reservoir_reach_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per linked reservoir: how many towns it serves and how far they are.
 

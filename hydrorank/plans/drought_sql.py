@@ -219,6 +219,45 @@ FROM towns t LEFT JOIN blend b USING (cpro, cmun) LEFT JOIN stress s USING (cpro
 """
 
 
+RESERVOIR_RISK_BY_BASIN_SQL = f"""
+WITH {RESERVOIR_RISK_CTE},
+own AS (
+  SELECT basin, reservoir, avg(s) AS stored_mean, avg(c) AS capacity_mean
+  FROM (SELECT basin, reservoir, avg(stored) AS s, avg(capacity) AS c FROM typed_levels GROUP BY basin, reservoir, year(reading_time))
+  GROUP BY basin, reservoir
+)
+SELECT o.basin, o.reservoir, o.stored_mean, o.capacity_mean,
+  CASE WHEN o.capacity_mean <> 0 THEN o.stored_mean / o.capacity_mean END AS fill,
+  1 - CASE WHEN o.capacity_mean <> 0 THEN o.stored_mean / o.capacity_mean END AS risk,
+  r.risk AS merged_risk, (SELECT count(DISTINCT l.basin) FROM typed_levels l WHERE l.reservoir = o.reservoir) AS basins
+FROM own o JOIN risk r USING (reservoir)
+"""
+
+RESERVOIR_FILL_ANOMALY_SQL = f"""
+WITH {TYPED_LEVELS_CTE},
+monthly AS (
+  SELECT basin, reservoir, CAST(year(reading_time) AS INTEGER) AS year, CAST(month(reading_time) AS INTEGER) AS month,
+    CASE WHEN avg(capacity) <> 0 THEN avg(stored) / avg(capacity) END AS fill
+  FROM typed_levels WHERE stored IS NOT NULL AND capacity IS NOT NULL GROUP BY ALL
+),
+normals AS (SELECT basin, reservoir, month, avg(fill) AS normal, count(fill) AS years FROM monthly GROUP BY ALL)
+SELECT m.basin, m.reservoir, m.year, m.month, m.fill, n.normal, m.fill - n.normal AS anomaly, n.years
+FROM monthly m JOIN normals n USING (basin, reservoir, month)
+"""
+
+STATION_COVERAGE_SQL = f"""
+WITH {TOWNS_CTE},
+pairs AS (
+  SELECT t.cpro, t.cmun, s.station_code, {_HAVERSINE.format(lat1='t.lat', lon1='t.lon', lat2='s.lat', lon2='s.lon')} AS km
+  FROM towns t CROSS JOIN spi_stations s
+  WHERE t.lat IS NOT NULL AND t.lon IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cpro, cmun ORDER BY km, station_code) AS k FROM pairs)
+SELECT s.station_code, s.station, count(r.k) AS towns, count(r.k) FILTER (WHERE r.k = 1) AS nearest_towns,
+  min(r.km) AS min_km, avg(r.km) AS mean_km, max(r.km) AS max_km
+FROM spi_stations s LEFT JOIN (SELECT * FROM ranked WHERE k <= 2) r USING (station_code) GROUP BY s.station_code, s.station
+"""
+
 DROUGHT_JOB_SQL = _drought_sql(False)
 DROUGHT_JOB_ESCALATED_SQL = _drought_sql(True)
 
@@ -241,6 +280,9 @@ REFERENCE_SQL = {
     "reservoir_stress": RESERVOIR_STRESS_SQL,
     "unmatched_towns": UNMATCHED_TOWNS_SQL,
     "reservoir_reach": RESERVOIR_REACH_SQL,
+    "reservoir_risk_by_basin": RESERVOIR_RISK_BY_BASIN_SQL,
+    "reservoir_fill_anomaly": RESERVOIR_FILL_ANOMALY_SQL,
+    "station_coverage": STATION_COVERAGE_SQL,
     "blend_stations": BLEND_STATIONS_SQL,
     "drought_job": DROUGHT_JOB_SQL,
     "drought_job_escalated": DROUGHT_JOB_ESCALATED_SQL,

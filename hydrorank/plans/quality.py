@@ -115,6 +115,10 @@ def parameter_failure_rates_query(spark: SparkSession, tables_dir: str) -> DataF
     ).withColumn("fail_share", F.col("failures") / F.col("readings"))
 
 
+def limit_breach_episodes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.limit_breach_episodes(q.latest_readings(clean_lines(Tables(spark, tables_dir))))
+
+
 def _town_names(t: Tables) -> DataFrame:
     return towns(t.municipalities).select("cpro", "cmun", "municipality",
                                           clean_city(F.col("municipality")).alias("name"))

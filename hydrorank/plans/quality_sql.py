@@ -169,7 +169,25 @@ LEFT JOIN (SELECT city, count(*) AS lines FROM clean WHERE city IS NOT NULL GROU
 WHERE s.city NOT IN (SELECT city FROM names)
 """
 
+LIMIT_BREACH_EPISODES_SQL = f"""
+WITH {SAMPLES_CTE},
+verdicts AS (
+  SELECT g.city, g.parameter, g.sample_date, g.ok,
+    CASE WHEN g.value > l.hi THEN g.value - l.hi ELSE l.lo - g.value END AS excess
+  FROM graded g JOIN limits l USING (parameter) WHERE g.value IS NOT NULL
+),
+failures AS (
+  SELECT *, (SELECT min(p.sample_date) FROM verdicts p
+             WHERE p.ok AND p.city = f.city AND p.parameter = f.parameter AND p.sample_date > f.sample_date) AS ended
+  FROM verdicts f WHERE NOT f.ok
+)
+SELECT city, parameter, min(sample_date) AS first_date, max(sample_date) AS last_date, count(*) AS samples,
+  max(excess) AS worst_excess, ended
+FROM failures GROUP BY city, parameter, ended
+"""
+
 REFERENCE_SQL = {
+    "limit_breach_episodes": LIMIT_BREACH_EPISODES_SQL,
     "read_quality_register": READ_QUALITY_REGISTER_SQL,
     "grade_readings": GRADE_READINGS_SQL,
     "summarize_samples": SUMMARIZE_SAMPLES_SQL,

@@ -25,6 +25,10 @@ CASES = {
     "reservoir_stress": drought.reservoir_stress_query,
     "unmatched_towns": drought.unmatched_towns_query,
     "reservoir_reach": drought.reservoir_reach_query,
+    "reservoir_risk_by_basin": drought.reservoir_risk_by_basin_query,
+    "reservoir_fill_anomaly": drought.reservoir_fill_anomaly_query,
+    "station_coverage": drought.station_coverage_query,
+    "limit_breach_episodes": quality.limit_breach_episodes_query,
     "blend_stations": drought.blend_stations_query,
     "drought_job": drought.drought_job_query,
     "drought_job_escalated": drought.drought_job_escalated_query,

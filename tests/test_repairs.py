@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrorank.functions.text import parse_day_first_date, parse_day_first_timestamp
+from hydrorank.operators.impute import geo_clusters
+from hydrorank.operators.quality import decode_sample_text
 from hydrorank.plans import ranking
 from hydrorank.plans.quality import ingest_register
 from hydrorank.sources.snapshots import reuse_or_build
@@ -64,3 +66,17 @@ def test_times_are_checked_and_free_of_zones(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert [tuple(r) for r in found] == [(None, None), ("2015-03-29", "2015-03-29 02:30:00")]
+
+
+def test_bare_words_in_sample_text_only_lose_their_own_value(spark):
+    text = "{'PH': 7.25, 'Plomo': ND, \"Nitrato\": None, 'Cloro': 'sin dato', 'Sodio': 1e1}"  # made up for the test
+    rows = decode_sample_text(spark.createDataFrame([(text,), ("{}",), (None,)], "readings_text string")).collect()
+    assert {(r["parameter"], r["value"]) for r in rows} == {
+        ("PH", 7.25), ("Plomo", None), ("Nitrato", None), ("Cloro", None), ("Sodio", 10.0), (None, None)}
+
+
+def test_clusters_that_still_move_are_an_error(spark):
+    points = spark.createDataFrame([(i, float(i % 7), float(i % 5)) for i in range(40)], "id long, lat double, lon double")
+    assert geo_clusters(points, ["id"], k=3).count() == 40
+    with pytest.raises(RuntimeError, match="still move"):
+        geo_clusters(points, ["id"], k=3, max_rounds=0)
