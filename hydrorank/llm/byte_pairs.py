@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with recursive DuckDB queries in every task.
 
-A word starts as one row for each byte. Each round joins neighbouring tokens with the merge
-table and contracts the leftmost pair of lowest rank in every word, until no word has a
+A word starts as one row for each byte, which also names the token that follows. Each round
+joins these pairs with the merge table and contracts the leftmost pair of lowest rank in every word, until no word has a
 pair left. Decoding joins the ids with the vocabulary and puts the pieces of a text
 together by an ordered aggregation. Each distinct word is encoded once in a task.
 """
@@ -13,12 +13,10 @@ from functools import lru_cache
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from hydrorank.llm.words import text_slices
@@ -33,23 +31,24 @@ GATHERED = 4_000_000
 
 ENCODE = """
 WITH RECURSIVE state AS (
-    SELECT 0 AS round, word, pos, next, token FROM start
+    SELECT 0 AS round, word, pos, next, token, follower FROM start
     UNION ALL (
-        WITH pairs AS (
-            SELECT a.word, merged::BIGINT << 32 | a.pos AS rank, b.pos AS gone, b.next AS after
-            FROM state a JOIN state b ON b.word = a.word AND b.pos = a.next
-            JOIN merges m ON m.a = a.token AND m.b = b.token
-        ), best AS (
-            SELECT word, min(rank) AS rank, arg_min(gone, rank) AS gone, arg_min(after, rank) AS after FROM pairs GROUP BY word
+        WITH best AS (
+            SELECT word, min(merged::BIGINT << 32 | pos) AS rank, arg_min(next, merged::BIGINT << 32 | pos) AS gone
+            FROM state JOIN merges ON a = token AND b = follower GROUP BY word
+        ), pair AS (
+            SELECT best.word, (rank >> 32)::INTEGER AS merged, rank & 4294967295 AS place, gone, next AS after, follower AS after_token
+            FROM best JOIN state ON pos = gone
         )
-        SELECT round + 1, s.word, pos,
-               CASE WHEN pos = rank & 4294967295 THEN after ELSE next END,
-               CASE WHEN pos = rank & 4294967295 THEN (rank >> 32)::INTEGER ELSE token END
-        FROM state s JOIN best ON best.word = s.word
+        SELECT round + 1, word, pos,
+               CASE WHEN pos = place THEN after ELSE next END,
+               CASE WHEN pos = place THEN merged ELSE token END,
+               CASE WHEN pos = place THEN after_token WHEN next = place THEN merged ELSE follower END
+        FROM state JOIN pair USING (word)
         WHERE pos <> gone AND round < $rounds
     )
 )
-SELECT round, word, pos, next, token FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
+SELECT round, word, pos, next, token, follower FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
 """
 
 DECODE = "SELECT text, string_agg(piece, '' ORDER BY pos) AS piece FROM tokens JOIN vocabulary USING (token) GROUP BY text"
@@ -87,7 +86,9 @@ class BytePairs:
             size = np.array([len(data) for _, data in part])
             token = self.byte[np.frombuffer(b"".join(data for _, data in part), np.uint8)]
             pos = np.arange(size.sum())
-            state, done = {"word": np.repeat(np.arange(len(part)), size).astype(np.int32), "pos": pos, "next": pos + 1, "token": token}, []
+            follower = np.append(token[1:], np.int32(-1))
+            follower[np.cumsum(size) - 1] = -1  # nothing follows a word's last token
+            state, done = {"word": np.repeat(np.arange(len(part)), size).astype(np.int32), "pos": pos, "next": pos + 1, "token": token, "follower": follower}, []
             while len(state["word"]):
                 self._table("start", state)
                 rounds = max(2, GATHERED // len(state["word"]))
@@ -129,11 +130,13 @@ def coder(ranks: str) -> BytePairs:
     return BytePairs(ranks)
 
 
-def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", packed: bool = False) -> DataFrame:
     """All columns of ``docs`` but the text, plus ``token_ids`` and ``decoded`` (the bytes that the ids give back).
 
     A null or empty text has no ids and decodes to nothing. Repeated rows are kept. Columns
-    named like the added ones are replaced. The time for one word grows with the square of its length.
+    named like the added ones are replaced. With ``packed``, ``token_ids`` is one binary value of
+    little-endian unsigned 32-bit integers, as token files hold them, instead of an array.
+    The time for one word grows with the square of its length.
     """
     docs = docs.drop("token_ids", "decoded")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -144,24 +147,21 @@ def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text") -> Data
         for batch in batches:
             for part in text_slices(batch, text_column, 4 << 20):
                 ids = pairs.encode(part[text_column].to_pylist())
-                flat = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32), flat)
-                yield pa.RecordBatch.from_arrays([*(part[name] for name in kept), lists, pa.array(pairs.decode(ids), pa.binary())], names=[*kept, "token_ids", "decoded"])
+                if packed:
+                    out = pa.array(ids, pa.binary())
+                else:
+                    flat = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
+                    out = pa.ListArray.from_arrays(np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32), flat)
+                yield pa.RecordBatch.from_arrays([*(part[name] for name in kept), out, pa.array(pairs.decode(ids), pa.binary())], names=[*kept, "token_ids", "decoded"])
 
     schema = [docs.schema[name] for name in kept]
-    return docs.mapInArrow(code, StructType([*schema, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]))
-
-
-@pandas_udf(BinaryType())
-def little_endian(ids: pd.Series) -> pd.Series:
-    """Id lists as unsigned 32-bit integers, lowest byte first."""
-    return ids.map(lambda x: x.astype("<u4").tobytes())
+    return docs.mapInArrow(code, StructType([*schema, StructField("token_ids", BinaryType() if packed else ArrayType(IntegerType())), StructField("decoded", BinaryType())]))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         ranks = file.read()
-    coded = encode_texts(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), ranks)
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = encode_texts(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"), ranks, packed=True)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
