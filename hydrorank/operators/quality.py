@@ -207,12 +207,12 @@ def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS) -> Da
 def quality_table(raw: DataFrame) -> DataFrame:
     """Whole water-quality chain on long rows: register -> municipal quality with non-potability.
 
-    Lines are hash-partitioned once by (city, sample_date); the per-parameter
-    and per-sample aggregations both reuse that partitioning, and the per-city
-    roll-up combines map-side before its own shuffle.
+    Every roll-up (parameter, sample, city) combines map-side before its own
+    shuffle, so a city with a large share of the register never reaches one
+    task as raw lines.
     """
     lines = read_quality_register(raw).where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
-    latest = latest_readings(lines.repartition("city", "sample_date"))
+    latest = latest_readings(lines)
     # One row per city: written once, so the global pH extremes and the
     # scores read it back instead of replaying the whole register.
     return non_potability_score(materialize(municipal_quality(summarize_latest(latest)), "municipal-quality"))

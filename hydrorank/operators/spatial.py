@@ -51,25 +51,19 @@ def widening_radius_join(town_rows: DataFrame, reservoirs: DataFrame,
     n_reservoirs and ``reservoirs``, an array of (reservoir, distance rounded to
     2 places) sorted by unrounded distance then name.
     """
-    radii = list(radii_km)
-    widest = max(radii)
     towns_z = with_zone(town_rows)
     right = reservoirs.select("reservoir", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), "zone")
-    pairs = _candidate_pairs(towns_z.select("cpro", "cmun", "lat", "lon", "zone"), right, widest, ["zone"])
-    pairs = pairs.where(F.col("distance_km") <= widest)
-    # Radius tier of a pair: the first listed radius that reaches it.
-    tier = None
-    for rad in radii:
-        cond = F.col("distance_km") <= rad
-        tier = F.when(cond, F.lit(int(rad))) if tier is None else tier.when(cond, F.lit(int(rad)))
-    linked = pairs.groupBy("cpro", "cmun").agg(
-        F.collect_list(F.struct("distance_km", "reservoir", tier.alias("tier"))).alias("_pairs"))
-    radius = F.array_min(F.transform("_pairs", lambda p: p["tier"]))
-    kept = F.array_sort(F.filter("_pairs", lambda p: p["distance_km"] <= F.col("radius_km")))
-    linked = (linked.withColumn("radius_km", radius)
-              .withColumn("reservoirs", F.transform(kept, lambda p: F.struct(
-                  p["reservoir"].alias("reservoir"), F.round(p["distance_km"], 2).alias("distance_km"))))
-              .drop("_pairs"))
+    waiting, found = towns_z.select("cpro", "cmun", "lat", "lon", "zone"), None
+    for radius in sorted(radii_km):
+        # Only towns that no smaller radius served go on, so dense regions never meet the wide cells.
+        near = _candidate_pairs(waiting, right, radius, ["zone"]).where(F.col("distance_km") <= radius)
+        near = materialize(near.select("cpro", "cmun", "reservoir", "distance_km", F.lit(int(radius)).alias("radius_km")), "links")
+        waiting = waiting.join(near, ["cpro", "cmun"], "left_anti")
+        found = near if found is None else found.unionByName(near)
+    linked = found.groupBy("cpro", "cmun").agg(
+        F.first("radius_km").alias("radius_km"), F.array_sort(F.collect_list(F.struct("distance_km", "reservoir"))).alias("_pairs"))
+    linked = linked.withColumn("reservoirs", F.transform("_pairs", lambda p: F.struct(
+        p["reservoir"].alias("reservoir"), F.round(p["distance_km"], 2).alias("distance_km")))).drop("_pairs")
     empty = F.array().cast("array<struct<reservoir:string,distance_km:double>>")
     out = towns_z.select("cpro", "cmun", "municipality", "zone").join(linked, ["cpro", "cmun"], "left")
     return out.select(
