@@ -1,9 +1,13 @@
 """Format-preserving pseudonyms for personal data, in DataFrame expressions only.
 
-Card numbers, phone numbers, network addresses and dates are permuted within their own
-format by a keyed Feistel network, so the result still reads as such a value, different
-values stay different, and equal values stay linked across documents. Mail addresses and
-long hexadecimal secrets have no small format to permute; they get keyed digests.
+Card, account (IBAN) and phone numbers, network addresses and dates are permuted within
+their own format by a keyed Feistel network, so the result still reads as such a value,
+different values stay different, and equal values stay linked across documents. Mail
+addresses and long hexadecimal secrets have no small format to permute; they get keyed digests.
+
+Phone numbers are found with a country code, and without one as written in North America,
+Spain and countries that dial a leading 0. Bare digits without "+" or a leading 0 could be
+any quantity and stay, as do dates with two-digit years or months in words.
 """
 
 from __future__ import annotations
@@ -17,15 +21,43 @@ ROUNDS = 8
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
-PHONE = r"(?<![\d+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 CARD = r"(?<![\d.-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\d-])"
-ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
-DAY_DATE = r"(?<![\d/.])[0-3]\d[/.][01]\d[/.](?:19|20)\d\d(?![\d/])"
+#: Year first, or last after day and month in either order; one separator throughout.
+DATE = "|".join(
+    rf"(?<!\d)(?<!\d{s})(?:(?:19|20)\d\d{s}[01]?\d{s}[0-3]?\d|[0-3]?\d{s}[0-3]?\d{s}(?:19|20)\d\d)(?!\d|{s}\d)" for s in ("-", "/", r"\."))
+
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![0-9A-Za-z])(?=[A-Za-z]{2}\d\d)(?i:%s)(?![0-9A-Za-z])" % "|".join(
+    rf"(?:{names.replace(' ', '|')})\d\d(?:[ \u00a0-]?[0-9A-Z]){{{size - 4}}}" for size, names in IBAN_COUNTRIES.items())
+
+GAP = r"[ .\u00a0\u202f-]"
+ALONE = r"(?<![\d+])(?<!\d[.,/-])"
+#: Ten digits after the code 1, which may be missing where area and exchange are valid.
+NORTH_AMERICAN = (rf"(?<![\d+])(?:\+|00)1{GAP}?\(?\d{{3}}\)?{GAP}?\d{{3}}{GAP}?\d{{4}}(?!\d)"
+                  rf"|{ALONE}(?:1{GAP}?)?(?:\([2-9]\d\d\){GAP}?|[2-9]\d\d{GAP})[2-9]\d\d{GAP}?\d{{4}}(?!\d|[.,]\d)")
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Codes of countries whose numbers all have one length, so that a number behind the phone number is not taken for its end.
+EVEN_COUNTRIES = {8: "45|47|65", 9: "31|33|34|41|48|56|61|351|380|420|421", 10: "7|30|44|52|57|58|90|91", 11: "86"}
+NEXT = r"[ ()./\u00a0\u202f-]{0,3}"
+INTERNATIONAL = rf"(?<![\d+])(?:\+|00{GAP}?|011{GAP})(?:%s|[2-9](?:{NEXT}(?!{DATE}|{ADDRESS}|{CARD})\d){{7,14}})(?!\d)" % "|".join(
+    rf"(?:{codes})(?:{GAP}?\(0\))?(?:{NEXT}\d){{{size}}}(?!\d)" for size, codes in EVEN_COUNTRIES.items())
+#: With a leading 0 (in pairs, bare, area and blocks), or the nine digits of Spain in groups.
+NATIONAL = (rf"{ALONE}(?:0[1-9](?:{GAP}?\d\d){{4}}"
+            rf"|0[1-9]\d{{9}}|(?:\(0[1-9]\d{{1,4}}\){GAP}?|0[1-9]\d{{1,4}}(?:{GAP}|/))(?:\d{{3,4}}{GAP}\d{{3,4}}|\d{{5,8}}|\d{{2,3}}(?:{GAP}\d\d){{2,3}})"
+            r"|[6-9]\d\d(?:[ \u00a0-]\d{3}){2}|[6-9]\d\d(?:[ \u00a0-]\d\d){3}|[89]\d[ \u00a0-]\d{3}(?:[ \u00a0-]\d\d){2})(?!\d|[.,]\d)")
+PHONE = "|".join((NORTH_AMERICAN, INTERNATIONAL, NATIONAL))
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9A-Za-z])"
-ANY = "|".join((MAIL, SECRET, ADDRESS, PHONE, ISO_DATE, DAY_DATE, CARD))
+# All but mail, secrets and accounts start with one of a few signs, which spares most places of a text the long search.
+ANY = "|".join((MAIL, SECRET, IBAN, rf"(?=[\d+(])(?:{ADDRESS}|{DATE}|{PHONE}|{CARD})"))
 
 #: Dates are permuted among the 200 x 365 days from here on (to 12 November 2099).
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
+#: Most moves of one date; a longer way has a chance below 10^-14.
+MOVES = 64
 
 
 def _keyed(key: Column, *parts: Column) -> Column:
@@ -89,12 +121,37 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _phone(value: Column, key: Column) -> Column:
-    # The country code and the first digits of area and exchange, which may not be 0 or 1, stay.
+    # Country code, leading 0 and the first digit stay; in North America also the exchange's first, as neither may be 0 or 1.
+    # The same digits are permuted with and without country code, so both spellings stay linked.
     digits = F.regexp_replace(value, r"\D", "")
-    new = permute_digits(F.concat(F.substring(digits, 3, 2), F.substring(digits, 6, 6)), key, "phone")
-    filled = F.transform(F.array(new), lambda x: refill(value, F.concat(
-        F.substring(digits, 1, 2), F.substring(x, 1, 2), F.substring(digits, 5, 1), F.substring(x, 3, 6))))
-    return filled[0]
+    ten = F.right(digits, F.lit(10))
+    dialled = F.regexp_replace(F.regexp_replace(value, r"^(?:\+|00|011(?=\D))", "+"), r"[^\d+]", "")
+    american = value.rlike(f"^(?:{NORTH_AMERICAN})$")
+    body = F.when(american, F.concat(F.substring(ten, 2, 2), F.substring(ten, 5, 6))).otherwise(F.regexp_replace(dialled, rf"^(?:\+{COUNTRY})?0?\d", ""))
+    new = F.transform(F.array(body), lambda x: permute_digits(x, key, "phone"))
+    start = lambda n: F.substr(digits, F.lit(1), F.length(digits) - n)
+    return F.transform(new, lambda x: refill(value, F.when(american, F.concat(
+        start(9), F.substring(x, 1, 2), F.substring(ten, 4, 1), F.substring(x, 3, 6))).otherwise(F.concat(start(F.length(x)), x))))[0]
+
+
+def iban_remainder(account: Column) -> Column:
+    """Remainder by 97 of an account number without blanks, its first four signs moved to the end and letters read as 10 to 35."""
+    signs = F.split(F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4)), "")
+
+    def add(rest: Column, sign: Column) -> Column:
+        return F.when(sign.between("0", "9"), rest * 10 + F.ascii(sign) - 48).otherwise(rest * 100 + F.ascii(sign) - 55) % 97
+
+    return F.aggregate(F.filter(signs, lambda sign: sign != ""), F.lit(0), add)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    # Country and letters stay; the digits behind the check digits are permuted and the check digits made valid again.
+    account = F.upper(F.regexp_replace(value, "[^0-9A-Za-z]", ""))
+    country, rest = F.substring(account, 1, 2), F.substr(account, F.lit(5))
+    new = F.transform(F.array(F.regexp_replace(rest, r"\D", "")), lambda x: permute_digits(x, key, "iban"))
+    check = lambda x: F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), refill(rest, x)))).cast("string"), 2, "0")
+    changed = F.transform(new, lambda x: refill(value, F.concat(check(x), x)))[0]
+    return F.when((iban_remainder(account) == 1) & rest.rlike(r"\d\D*\d"), changed).otherwise(value)
 
 
 def _card(value: Column, key: Column) -> Column:
@@ -106,25 +163,46 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(luhn_sum(digits, False) % 10 == 0, changed).otherwise(value)
 
 
-def _date(value: Column, key: Column, form: str) -> Column:
-    day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-    number = F.datediff(day, F.lit(FIRST_DAY))
-    new = feistel(F.floor(number / DAYS), number % DAYS, F.lit(YEARS), F.lit(DAYS), key, F.lit("date"))
-    moved = F.date_format(F.date_add(F.lit(FIRST_DAY), (new["a"] * DAYS + new["b"]).cast("int")), form)
-    return F.when(number.between(0, YEARS * DAYS - 1), moved).otherwise(value)
+def _date(value: Column, key: Column) -> Column:
+    # Of day and month the day comes first, unless the second number is too large for a month. Days up to the 12th
+    # and later ones are permuted among themselves, so results can be read in the order of the value they replace.
+    part = F.split(value, r"\D")
+    year_first, month_first = F.length(part[0]) == 4, part[1].cast("int") > 12
+    text = F.when(year_first, F.concat_ws("-", part)).when(month_first, F.concat_ws("-", part[2], part[0], part[1])).otherwise(F.concat_ws("-", F.reverse(part)))
+    number = F.datediff(F.try_to_timestamp(text, F.lit("y-M-d")).cast("date"), F.lit(FIRST_DAY))
+    day = lambda n: F.date_add(F.lit(FIRST_DAY), n.cast("int"))
+    late = lambda n: F.dayofmonth(day(n)) > 12
+
+    def move(n: Column) -> Column:
+        new = feistel(F.floor(n / DAYS), n % DAYS, F.lit(YEARS), F.lit(DAYS), key, F.lit("date"))
+        return F.transform(F.array(new), lambda x: x["a"] * DAYS + x["b"])[0]
+
+    # Moving on until the day is of the same kind keeps this a permutation; half of all moves or so end there.
+    moved = F.transform(F.array(number.cast("long")), lambda old: F.aggregate(
+        F.sequence(F.lit(1), F.lit(MOVES)), F.struct(old.alias("n"), F.lit(False).alias("done")),
+        lambda at, _: F.when(at["done"], at).otherwise(F.transform(F.array(move(at["n"])), lambda n: F.struct(n.alias("n"), (late(n) == late(old)).alias("done")))[0]),
+        lambda at: at["n"]))
+    short = value.rlike(r"(?<!\d)\d(?!\d)")
+
+    def write(n: Column) -> Column:
+        sign = F.regexp_extract(value, r"\D", 0)
+        forms = [F.date_format(day(n), form) for form in ("yyyy", "MM", "dd", "M", "d")]
+        month, date = F.when(short, forms[3]).otherwise(forms[1]), F.when(short, forms[4]).otherwise(forms[2])
+        join = lambda *parts: F.concat(parts[0], sign, parts[1], sign, parts[2])
+        return F.when(year_first, join(forms[0], month, date)).when(month_first, join(month, date, forms[0])).otherwise(join(date, month, forms[0]))
+
+    return F.when(number.between(0, YEARS * DAYS - 1), F.transform(moved, write)[0]).otherwise(value)
 
 
 def _pseudonym(value: Column, key: Column) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digest = F.sha2(F.concat_ws("|", key, F.lower(value)), 256)
-    slashed = value.contains("/")
     return (F.when(value.contains("@"), F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.invalid")))
             .when(whole(SECRET), F.substr(digest, F.lit(1), F.length(value)))
+            .when(whole(IBAN), _iban(value, key))
             .when(whole(ADDRESS), _address(value, key))
-            .when(value.startswith("+"), _phone(value, key))
-            .when(whole(ISO_DATE), _date(value, key, "yyyy-MM-dd"))
-            .when(whole(DAY_DATE) & slashed, _date(value, key, "dd/MM/yyyy"))
-            .when(whole(DAY_DATE), _date(value, key, "dd.MM.yyyy"))
+            .when(whole(DATE), _date(value, key))
+            .when(whole(PHONE), _phone(value, key))
             .otherwise(_card(value, key)))
 
 

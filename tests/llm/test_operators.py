@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -129,6 +130,31 @@ def test_pseudonyms_keep_formats_and_links(spark, no_docs):
     assert pseudonyms.pseudonymise(no_docs, "key").count() == 0
 
 
+def test_pseudonyms_know_formats_of_several_countries(spark):
+    # Invented values: none belongs to a person. Each line holds spellings of one value.
+    same = [["+1 212 555 0187", "(212) 555-0187", "212-555-0187"], ["+44 20 7946 0958", "+44 (0)20 7946 0958", "0044 20 7946 0958", "020 7946 0958"],
+            ["+34 912 345 678", "912 345 678", "91 234 56 78"], ["+33 1 23 45 67 89", "01 23 45 67 89"], ["+49 30 1234567", "030/1234567"],
+            ["1999-12-31", "12/31/1999", "31/12/1999", "31.12.1999"], ["2020-02-01", "2020/02/01", "1/2/2020", "01-02-2020"],
+            ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"], ["DE89 3704 0044 0532 0130 00"]]
+    stay = ["GB83 WEST 1234 5698 7654 32", "31/02/2020", "1 234 567", "3.14159265358"]
+    rows = spark.createDataFrame([(v, f"At {v}, 12 OF") for v in sum(same, stay)], "value string, text string")
+    out = {r["value"]: (r["text"][3:-7], r["n_replaced"]) for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    assert all(out[v] == (v, 0) for v in stay)
+    for spellings in same:
+        for v in spellings:
+            assert out[v][1] == 1 and out[v][0] != v
+    digits = lambda v: re.sub(r"\D", "", out[v][0])
+    for spellings in same[:5]:
+        assert len({digits(v)[-8:] for v in spellings}) == 1 and all(re.sub(r"\d", "9", out[v][0]) == re.sub(r"\d", "9", v) for v in spellings)
+    for iso, *others in same[5:7]:
+        y, m, d = map(int, out[iso][0].split("-"))
+        assert {tuple(map(int, re.split(r"\D", out[v][0]))) for v in others} <= {(y, m, d), (d, m, y), (m, d, y)}
+    assert (int(out["12/31/1999"][0][3:5]) > 12) and digits(same[7][0]) == digits(same[7][1])
+    for v in same[7] + same[8]:
+        account = out[v][0].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_toxicity_learns_ordered_grades(spark, no_docs):
     # Invented insults stand for toxic words.
     rng = np.random.default_rng(2)
