@@ -50,7 +50,7 @@ NATIONAL = (rf"{ALONE}(?:0[1-9](?:{GAP}?\d\d){{4}}"
             rf"|0[1-9]\d{{9}}|(?:\(0[1-9]\d{{1,4}}\){GAP}?|0[1-9]\d{{1,4}}(?:{GAP}|/))(?:\d{{3,4}}{GAP}\d{{3,4}}|\d{{5,8}}|\d{{2,3}}(?:{GAP}\d\d){{2,3}})"
             r"|[6-9]\d\d(?:[ \u00a0-]\d{3}){2}|[6-9]\d\d(?:[ \u00a0-]\d\d){3}|[89]\d[ \u00a0-]\d{3}(?:[ \u00a0-]\d\d){2})(?!\d|[.,]\d)")
 PHONE = "|".join((NORTH_AMERICAN, INTERNATIONAL, NATIONAL))
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{64}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32})(?![0-9A-Za-z])"
 # All but mail, secrets and accounts start with one of a few signs, which spares most places of a text the long search.
 ANY = "|".join((MAIL, SECRET, IBAN, rf"(?=[\d+(])(?:{ADDRESS}|{DATE}|{PHONE}|{CARD})"))
 
@@ -198,7 +198,7 @@ def _pseudonym(value: Column, key: Column) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digest = F.sha2(F.concat_ws("|", key, F.lower(value)), 256)
     return (F.when(value.contains("@"), F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.invalid")))
-            .when(whole(SECRET), F.substr(digest, F.lit(1), F.length(value)))
+            .when(whole(SECRET), F.substr(F.when(value == F.lower(value), digest).otherwise(F.upper(digest)), F.lit(1), F.length(value)))
             .when(whole(IBAN), _iban(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))

@@ -155,6 +155,13 @@ def test_pseudonyms_know_formats_of_several_countries(spark):
         assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_pseudonyms_of_secrets_keep_their_case(spark):
+    secret = "9f86d081884c7d659a2feaa0c55ad015"  # made up for this test
+    rows = spark.createDataFrame([(1, f'token = "{secret}"'), (2, f'TOKEN = "{secret.upper()}"')], "doc_id long, text string")
+    lower, upper = (r["text"] for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect())
+    assert secret not in lower and upper == lower.upper() and lower == lower.lower()
+
+
 def test_toxicity_learns_ordered_grades(spark, no_docs):
     # Invented insults stand for toxic words.
     rng = np.random.default_rng(2)
