@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from hydrorank.llm import bit_slices, byte_pairs, licences, neighbours, packing, pseudonyms, repeats, sharding, similarity, toxicity
+from hydrorank.llm.words import text_word_hashes
 
 BASE = [f"word{i}" for i in range(60)]
 PASSAGE = " ".join(f"shared{i}" for i in range(20))
@@ -59,6 +60,15 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("ids", [(1, 2), (2, 1)])
+def test_the_window_sorted_last_is_found_in_different_passages(ids):
+    words = np.array(BASE[:15])[np.argsort(text_word_hashes(pa.array([" ".join(BASE[:15])]))[0])].tolist()
+    window = words[:1:-1]  # starts with the word sorted last
+    passages = [" ".join([*window, words[0]]), " ".join([*window, words[1]])]
+    row, number = repeats.repeated_windows(pa.table({"doc_id": ids, "passage": pa.array(passages).cast(pa.binary())}))
+    assert list(zip(row.tolist(), number.tolist())) == [(ids.index(2), 0)]
+
+
 def test_packing_places_every_id_once_within_all_limits(docs, no_docs):
     from tokenizers import Tokenizer
 
