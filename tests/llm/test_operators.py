@@ -69,6 +69,12 @@ def test_the_window_sorted_last_is_found_in_different_passages(ids):
     assert list(zip(row.tolist(), number.tolist())) == [(ids.index(2), 0)]
 
 
+def test_texts_of_one_id_lose_only_their_own_repeats(spark):
+    clean = " ".join(BASE[:40])
+    rows = spark.createDataFrame([(1, PASSAGE), (2, f"{PASSAGE} end"), (2, clean)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["text"]) for r in repeats.remove_repeats(rows).collect()) == sorted([(1, PASSAGE), (2, "end"), (2, clean)])
+
+
 def test_packing_places_every_id_once_within_all_limits(docs, no_docs):
     from tokenizers import Tokenizer
 
