@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrorank.llm import packing, pseudonyms, repeats, similarity, toxicity
+from hydrorank.sources.scratch import materialize
 from hydrorank.sources.tables import table_path, work_dir
 
 
@@ -30,9 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    first = similarity.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The first document of each group of near duplicates, once if its row is repeated.
+
+    Different texts under one id both stay, as do rows without an id, which cannot be told apart by it.
+    """
+    groups = similarity.near_duplicates(docs.where("doc_id is not null")).groupBy("doc_id")
+    first = materialize(groups.agg(F.count("*").alias("n"), F.max(F.expr("doc_id = component_id")).alias("first")).where("first").select("doc_id", "n"), "first")
+    # Usually empty, and small on its own, so that the texts need not be shuffled to find repeated rows.
+    several = materialize(first.where("n > 1").select("doc_id"), "several")
+    once = docs.join(first.where("n = 1"), "doc_id", "left_semi").select(*docs.columns)
+    repeated = docs.join(several, "doc_id", "left_semi").select(*docs.columns).distinct()
+    return once.unionByName(repeated).unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

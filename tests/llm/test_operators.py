@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from hydrorank.llm import bit_slices, byte_pairs, licences, neighbours, packing, pseudonyms, repeats, sharding, similarity, toxicity
 from hydrorank.llm.words import text_word_hashes
 
@@ -47,6 +48,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, no_docs):
     assert similarity.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicate_stage_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    text, near, other = " ".join(BASE), " ".join(BASE[:59]), PASSAGE
+    rows = [(None, text), (None, other), (1, text), (1, text), (2, near), (3, other), (4, None), (5, "one"), (5, "two")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [*rows[:3], *rows[5:]]))
+
+
 def test_repeated_passages_equal_a_scan_of_all_windows(docs, no_docs):
     words, first = [(t or "").encode().split() for t in TEXTS], {}
     for i, w in enumerate(words):
