@@ -186,9 +186,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
 
 
 def sample_paragraphs(docs: DataFrame, max_rows: int = 2000, seed: int = 11) -> list[str]:
-    """One paragraph each of at most ``max_rows`` documents, picked by a seeded hash of their id."""
-    line = F.element_at(F.split("text", "\n"), 1)
-    rows = docs.where("text is not null").select("doc_id", F.substring(line, 1, 2000).alias("line")).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
+    """One whole paragraph each of at most ``max_rows`` documents; documents and places are picked by seeded hashes of the id."""
+    lines = F.array_remove(F.split("text", "\n"), "")
+    place = F.pmod(F.xxhash64(F.lit(seed), F.lit("place"), "doc_id"), F.greatest(F.size(lines), F.lit(1))).cast("int")
+    rows = docs.select("doc_id", F.get(lines, place).alias("line")).where("line is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
     return [r["line"] for r in rows.collect()]
 
 

@@ -206,6 +206,13 @@ def test_licences_are_found_by_family(spark, no_docs):
     assert licences.scan_licences(no_docs, model).count() == 0
 
 
+def test_sampled_paragraphs_are_whole_and_from_all_places(spark):
+    lines = ["first", "second " * 500, "third"]
+    rows = spark.createDataFrame([(i, "\n\n".join(lines)) for i in range(60)] + [(60, None), (61, ""), (62, "\n")], "doc_id long, text string")
+    found = licences.sample_paragraphs(rows)
+    assert len(found) == 60 and set(found) == set(lines) and found == licences.sample_paragraphs(rows.repartition(3))
+
+
 def test_checksums_of_ids_are_those_of_their_bytes(spark, docs):
     pieces = packing.pack(docs.where("doc_id = 3"))
     assert pieces.selectExpr("crc32(ids) AS c", "ids").first()["c"] == zlib.crc32(bytes(pieces.first()["ids"]))
