@@ -50,7 +50,8 @@ def test_leaves_far_from_an_anchor_are_left_out():
 
 
 def test_rows_that_cannot_be_compared_take_no_part(spark):
-    nan, rows = float("nan"), [(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.1]), (2, 2, [0.8, 0.0]), (3, None, [0.8, 0.0]), (4, 2, None), (5, 2, [nan, 1.0]), (6, 2, []), (None, 2, [0.8, 0.0]), (7, 2, [0.7]), (2, 2, [0.8, 0.0])]
+    nan = float("nan")
+    rows = [(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.1]), (2, 2, [0.8, 0.0]), (3, None, [0.8, 0.0]), (4, 2, None), (5, 2, [nan, 1.0]), (6, 2, []), (None, 2, [0.8, 0.0]), (7, 2, [0.7]), (2, 2, [0.8, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
     found = hard_negatives.mine_hard_negatives(table, table["vec_id"] == 0)
     assert [tuple(r)[:4] for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 1, 2, 2), (0, 1, 3, 7)]
