@@ -19,12 +19,14 @@ from hydrorank.operators.stats import approx_quantiles, exact_quantiles
 
 # ---------------------------------------------------------------- reservoirs
 
-def parse_reservoir_levels(raw: DataFrame, start: str = RESERVOIR_HISTORY_START) -> DataFrame:
+def parse_reservoir_levels(raw: DataFrame, start: str = RESERVOIR_HISTORY_START, keep_names: bool = False) -> DataFrame:
     """Typed weekly levels from the all-text report, from ``start`` onwards.
 
     Rows whose time lacks the time part, is NULL or does not parse are dropped,
     as are earlier rows. Capacity and stored volume use a decimal comma; any
-    other text is NULL. Every input row is kept once, repeats included.
+    other text is NULL. Every input row is kept once, repeats included. With
+    ``keep_names``, rows that would be dropped stay as a mere mention of their
+    reservoir, without time and volumes.
     """
     ts = parse_day_first_timestamp(F.col("reading_time"))
     typed = raw.select(
@@ -32,7 +34,10 @@ def parse_reservoir_levels(raw: DataFrame, start: str = RESERVOIR_HISTORY_START)
         parse_decimal_comma(F.col("capacity")).alias("capacity"),
         parse_decimal_comma(F.col("stored")).alias("stored"),
     )
-    return typed.where(F.col("reading_time") >= F.lit(start).cast("timestamp_ntz"))
+    usable = F.col("reading_time") >= F.lit(start).cast("timestamp_ntz")
+    if keep_names:
+        return typed.select("basin", "reservoir", *(F.when(usable, F.col(c)).alias(c) for c in ("reading_time", "capacity", "stored")))
+    return typed.where(usable)
 
 
 def reservoir_annual_fill(levels: DataFrame) -> DataFrame:

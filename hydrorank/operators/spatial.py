@@ -74,6 +74,13 @@ def widening_radius_join(town_rows: DataFrame, reservoirs: DataFrame,
     )
 
 
+def pairs_within(town_rows: DataFrame, reservoirs: DataFrame, radius_km: float) -> DataFrame:
+    """All pairs of a town and a same-zone reservoir within a radius: cpro, cmun, reservoir, distance_km (unrounded)."""
+    right = with_zone(reservoirs).select("reservoir", F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), "zone")
+    near = _candidate_pairs(with_zone(town_rows).select("cpro", "cmun", "lat", "lon", "zone"), right, radius_km, ["zone"])
+    return near.where(F.col("distance_km") <= radius_km).select("cpro", "cmun", "reservoir", "distance_km")
+
+
 def initial_radius_km(n_points: int, k: int, area_km2: float = 1.0e6) -> float:
     """Radius at which k of ``n_points`` spread over ``area_km2`` would be expected.
 

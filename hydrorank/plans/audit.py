@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrorank.operators import audit as au
 from hydrorank.operators import scoring as sc
+from hydrorank.operators import sensitivity as se
 from hydrorank.plans.drought import drought_table
 from hydrorank.plans.ranking import ranking
 from hydrorank.sources.tables import Tables
@@ -54,3 +55,15 @@ def join_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     drought = drought_table(spark, tables_dir)
     return au.join_coverage(t.census_sections, sc.towns(t.municipalities), drought, t.regions)
+
+
+def weight_tolerance_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.weight_tolerance(ranking(spark, tables_dir))
+
+
+def driver_variance_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.driver_variance_share(ranking(spark, tables_dir))
+
+
+def spread_shortlist_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.spread_shortlist(ranking(spark, tables_dir))

@@ -111,6 +111,28 @@ m AS (SELECT driver, any_value(weight) AS weight, avg(value) AS mean_value FROM
 SELECT driver, weight, mean_value, weight * mean_value AS contribution,
   weight * mean_value / sum(weight * mean_value) OVER () AS share FROM m"""
 
+_SLOPES = " UNION ALL ".join(
+    f"SELECT section_id, '{name}' AS driver, {w} AS weight, score, ({name} - score) / (1 - {w}) AS slope FROM ranking WHERE score IS NOT NULL" for name, w in _DRIVERS)
+
+# Every outsider against every member; a line meets another where the difference of scores is made up by that of slopes.
+WEIGHT_TOLERANCE_SQL = f"""WITH {RANKING_CTE},
+lines AS ({_SLOPES}),
+meets AS (
+  SELECT o.driver, o.weight, o.weight + (m.score - o.score) / (o.slope - m.slope) AS t, o.slope > m.slope AS upwards
+  FROM lines o JOIN lines m ON o.driver = m.driver AND abs(o.slope - m.slope) > 1e-12
+  WHERE m.section_id IN (SELECT section_id FROM top) AND o.section_id NOT IN (SELECT section_id FROM top)
+),
+bounds AS (
+  SELECT driver, max(t) FILTER (WHERE NOT upwards AND t > 0) AS weight_down, min(t) FILTER (WHERE upwards AND t < 1) AS weight_up
+  FROM meets GROUP BY driver
+)
+SELECT driver, weight, weight_down, weight_up, least(weight_up - weight, weight - weight_down) AS move
+FROM (SELECT DISTINCT driver, weight FROM lines) LEFT JOIN bounds USING (driver)"""
+
+DRIVER_VARIANCE_SHARE_SQL = " UNION ALL ".join(
+    f"(WITH {RANKING_CTE} SELECT '{name}' AS driver, {w} AS weight, covar_pop({w} * {name}, score) / nullif(var_pop(score), 0) AS share FROM ranking WHERE score IS NOT NULL)"
+    for name, w in _DRIVERS)
+
 DRIVER_PROFILE_SQL = f"""WITH {RANKING_CTE}, {_LONG_CTE}
 SELECT driver, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
   quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.9) AS p90, quantile_cont(value, 0.99) AS p99,
@@ -207,6 +229,8 @@ REFERENCE_SQL = {
     "ranking_summary": RANKING_SUMMARY_SQL,
     "driver_contribution": DRIVER_CONTRIBUTION_SQL,
     "driver_profile": DRIVER_PROFILE_SQL,
+    "weight_tolerance": WEIGHT_TOLERANCE_SQL,
+    "driver_variance_share": DRIVER_VARIANCE_SHARE_SQL,
     "driver_histogram": DRIVER_HISTOGRAM_SQL,
     "percentile_rank": PERCENTILE_RANK_SQL,
     "regional_representation": REGIONAL_REPRESENTATION_SQL,

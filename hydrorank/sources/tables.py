@@ -81,6 +81,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the completely written tables ``<prefix><number>`` in a folder, ascending; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    found = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(int(name.removeprefix(prefix)) for name in found if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables a job writes, under the cluster's shared checkpoint folder.
 

@@ -2,24 +2,23 @@
 
 Each job reads its raw table as a file stream with an explicit all-text
 schema and keeps results current as micro-batches arrive. No watermark is
-used: late revisions and repeats always count. Results are kept as
-append-only logs partitioned by micro-batch id; a batch that is re-run after
-a failure rewrites exactly its own partition, and the stream checkpoint
+used: late revisions and repeats always count. A batch that is re-run after
+a failure rewrites exactly what it wrote before, and the stream checkpoint
 makes sure a committed batch never runs again, so every row counts once.
-The current table is the newest log entry per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrorank.operators import drought as dr
 from hydrorank.operators import lookup as lk
 from hydrorank.operators import quality as q
 from hydrorank.sources.tables import SCHEMAS, path_exists
+from hydrorank.streaming.keyed import KeyedRows
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,16 +33,7 @@ def _write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
 
-def latest_entries(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """Newest logged row per key (the row of the largest batch id)."""
-    if not path_exists(spark, log):
-        raise FileNotFoundError(log)
-    entries = spark.read.parquet(log)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return entries.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch")
-
-
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -55,29 +45,28 @@ def stream_reservoir_risk(spark: SparkSession, source_dir: str, state_dir: str,
     """Run the reservoir stream to the end of its input and return the current risk table.
 
     The stream keeps per (reservoir, year) running aggregates in its state
-    store; every micro-batch logs the (reservoir, year) rows it changed.
+    store; every micro-batch stores the (reservoir, year) rows it changed.
     """
     levels = dr.parse_reservoir_levels(read_stream(spark, source_dir, "reservoir_levels", files_per_batch))
     annual = dr.reservoir_annual_fill(levels)
-    log = f"{state_dir}/annual"
-    writer = (annual.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: _write_batch(batch, log, batch_id)))
-    _run(writer, f"{state_dir}/checkpoint")
-    return dr.risk_from_annual(latest_entries(spark, log, ["reservoir", "year"]))
+    rows = KeyedRows(spark, f"{state_dir}/annual", annual.schema, ["reservoir", "year"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows.write(batch, batch_id)
+
+    writer = annual.writeStream.outputMode("update").foreachBatch(store)
+    run_to_end(writer, f"{state_dir}/checkpoint")
+    return dr.risk_from_annual(rows.current())
 
 
 # ---------------------------------------------------------------- water quality
 
-def _quality_batch(readings_log: str, cities_log: str) -> Callable[[DataFrame, int], None]:
+def _quality_batch(readings: KeyedRows, cities: KeyedRows) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_batch(batch, readings_log, batch_id)
-        # Read the logged rows back rather than recomputing the micro-batch.
-        changed = spark.read.parquet(f"{readings_log}/batch={batch_id}").select("city").distinct()
-        entries = spark.read.parquet(readings_log).join(changed, "city", "left_semi")
-        newest = Window.partitionBy("city", "sample_date", "parameter").orderBy(F.col("batch").desc())
-        current = entries.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch")
-        _write_batch(q.municipal_quality(q.summarize_latest(current)), cities_log, batch_id)
+        # Read the stored rows back rather than recomputing the micro-batch.
+        changed = readings.write(batch, batch_id)
+        current = readings.current(batch_id, like=changed)
+        cities.write(q.municipal_quality(q.summarize_latest(current)), batch_id)
     return handle
 
 
@@ -86,17 +75,17 @@ def stream_quality_register(spark: SparkSession, source_dir: str, state_dir: str
     """Run the register stream to the end of its input and return the municipal quality table.
 
     The stream's state holds the latest reading per (city, day, parameter),
-    so a late line with a larger row_no still wins. Each micro-batch logs the
+    so a late line with a larger row_no still wins. Each micro-batch stores the
     readings it changed, re-aggregates only the cities they belong to and
-    logs those cities' rows; the pH-relative score is applied on read.
+    stores those cities' rows; the pH-relative score is applied on read.
     """
     raw = read_stream(spark, source_dir, "water_readings", files_per_batch)
     latest = q.latest_readings(q.read_quality_register(raw))
-    readings_log, cities_log = f"{state_dir}/readings", f"{state_dir}/cities"
-    writer = latest.writeStream.outputMode("update").foreachBatch(_quality_batch(readings_log, cities_log))
-    _run(writer, f"{state_dir}/checkpoint")
-    cities = latest_entries(spark, cities_log, ["city"])
-    return q.non_potability_score(cities).orderBy(F.col("non_potability").desc(), F.col("city"))
+    readings = KeyedRows(spark, f"{state_dir}/readings", latest.schema, ["city", "sample_date", "parameter"])
+    cities = KeyedRows(spark, f"{state_dir}/cities", q.municipal_quality(q.summarize_latest(latest)).schema, ["city"])
+    writer = latest.writeStream.outputMode("update").foreachBatch(_quality_batch(readings, cities))
+    run_to_end(writer, f"{state_dir}/checkpoint")
+    return q.non_potability_score(cities.current()).orderBy(F.col("non_potability").desc(), F.col("city"))
 
 
 # ---------------------------------------------------------------- coordinate cache
@@ -124,6 +113,6 @@ def stream_geocode_cache(spark: SparkSession, source_dir: str, cache_dir: str, g
         seed.select("name", "lat", "lon").write.parquet(f"{cache_dir}/batch=-1")
     names = read_stream(spark, source_dir, "reservoir_levels", files_per_batch).select("reservoir")
     writer = names.writeStream.outputMode("append").foreachBatch(_geocode_batch(cache_dir, gazetteer))
-    _run(writer, f"{cache_dir}_checkpoint")
+    run_to_end(writer, f"{cache_dir}_checkpoint")
     cache = spark.read.parquet(cache_dir)
     return cache.select("name", "lat", "lon", (F.col("batch") >= 0).alias("is_new"))

@@ -55,6 +55,8 @@ CASES = {
     "ranking_summary": audit.ranking_summary_query,
     "driver_contribution": audit.driver_contribution_query,
     "driver_profile": audit.driver_profile_query,
+    "weight_tolerance": audit.weight_tolerance_query,
+    "driver_variance_share": audit.driver_variance_share_query,
     "driver_histogram": audit.driver_histogram_query,
     "percentile_rank": audit.percentile_rank_query,
     "regional_representation": audit.regional_representation_query,

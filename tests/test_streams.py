@@ -6,12 +6,15 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from hydrorank.operators import drought as dr
 from hydrorank.operators import quality as q
-from hydrorank.plans import lookup
+from hydrorank.plans import drought, lookup, streams
 from hydrorank.sources.tables import Tables
 from hydrorank.streaming import jobs
+from hydrorank.streaming.drought import stream_drought_scores
+from hydrorank.streaming.keyed import KeyedRows
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -77,3 +80,33 @@ def test_geocode_stream_equals_batch_job(spark, sf001):
     assert_same_rows(spark_rows(streamed.select(*cols)), spark_rows(batch.select(*cols)))
     names = [r["name"] for r in streamed.collect()]
     assert len(names) == len(set(names))
+
+
+def test_drought_stream_equals_batch_job_across_restart(spark, sf001):
+    paths = _split(sf001, "reservoir_levels", 4)
+    source, state = _stage(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, sf001)
+    towns = streams.town_station_risk(t)
+    reservoirs = t.reservoir_geocodes.withColumnRenamed("name", "reservoir")
+    # The last rows come first, so late rows and new reservoirs change earlier results.
+    _link(source, paths[3:])
+    first = stream_drought_scores(spark, source, state, towns, reservoirs)
+    assert first.count() == towns.count()
+    _link(source, paths[:3])
+    streamed = stream_drought_scores(spark, source, state, towns, reservoirs, files_per_batch=2)
+    assert_same_rows(spark_rows(streamed), spark_rows(drought.drought_scores(t)))
+
+
+def test_keyed_rows_give_the_newest_row_after_gathering(spark):
+    schema = StructType.fromDDL("k int, part int, v int")
+    state, table = {}, KeyedRows(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), schema, ["k", "part"], buckets=3, gather_every=2)
+    table.write(spark.createDataFrame([], schema), 0)
+    assert table.current().count() == 0
+    for batch in range(1, 6):
+        rows = [(k, p, batch * 100 + k) for k in range(batch, batch + 4) for p in (None, 1)]
+        for _ in range(2):  # a batch that is run again changes nothing
+            table.write(spark.createDataFrame(rows, schema), batch)
+        state |= {r[:2]: r[2] for r in rows}
+        assert {(r["k"], r["part"]): r["v"] for r in table.current().collect()} == state
+    asked = spark.createDataFrame([(5,), (5,), (99,)], "k int")
+    assert sorted(r["v"] for r in table.current(like=asked).collect()) == [505, 505]
