@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # medium mathematical space and ideographic space.
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
 
 def trim_unicode(col: Column) -> Column:
@@ -33,7 +33,7 @@ def parse_decimal_comma(col: Column) -> Column:
     """Number written with a decimal comma, else NULL.
 
     The text is trimmed and every comma becomes a dot; only a plain decimal
-    (optional sign, digits, optional fraction) is accepted, so ``<0,5``,
+    (optional sign, digits, optional fraction) is accepted, so ``<0,5``, ``,5``,
     ``1.234,5``, ``nan`` and words are NULL.
     """
     text = F.translate(trim_unicode(col), ",", ".")

@@ -7,6 +7,8 @@ when a caller asks for it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def grade(parameter: Column, value: Column, limits=WATER_LIMITS, missing_fails:
     return F.when(bound.isNotNull(), verdict)
 
 
-def parse_register(raw: DataFrame) -> DataFrame:
-    """Typed columns of every register line (graded or not)."""
+def parse_register(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed columns of every register line (graded or not), and those in ``extra`` as they are."""
     return raw.select(
         "row_no",
         clean_region(F.col("region")).alias("region"),
@@ -50,17 +52,17 @@ def parse_register(raw: DataFrame) -> DataFrame:
         parse_day_first_date(F.col("sample_date")).alias("sample_date"),
         "laboratory", "bulletin_class", "parameter",
         parse_decimal_comma(F.col("value")).alias("value"),
-        "unit",
+        "unit", *extra,
     )
 
 
-def read_quality_register(raw: DataFrame, parameters=GRADED_PARAMETERS) -> DataFrame:
+def read_quality_register(raw: DataFrame, parameters=GRADED_PARAMETERS, extra: Sequence[str] = ()) -> DataFrame:
     """Typed lines of the graded parameters only.
 
     The IN-list on the raw parameter column is pushed into the scan, so lines
     of other parameters are skipped before any parsing.
     """
-    return parse_register(raw.where(F.col("parameter").isin(*parameters)))
+    return parse_register(raw.where(F.col("parameter").isin(*parameters)), extra)
 
 
 def quality_register_ingest(raw: DataFrame, parameters=GRADED_PARAMETERS) -> DataFrame:
@@ -180,11 +182,12 @@ def limit_breach_episodes(latest: DataFrame) -> DataFrame:
             .select("city", "parameter", "first_date", "last_date", "samples", "worst_excess", "ended"))
 
 
-def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS) -> DataFrame:
+def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS, cities: DataFrame | None = None, cap_ph: bool = False) -> DataFrame:
     """Add ``non_potability``: hardness, pH deviation and failure penalties, clipped to 0-100.
 
     The pH penalty is relative to the largest deviation over all cities, taken
-    from a one-row aggregate broadcast to every row.
+    from a one-row aggregate broadcast to every row. ``cities`` gives them when
+    ``towns`` holds parts of cities; as parts can deviate further, ``cap_ph`` keeps their penalty at 1 at most.
     """
     d, p = F.col("hardness_mean"), F.col("ph_mean")
     hard_lo, hard_hi = HARDNESS_RANGE
@@ -192,9 +195,10 @@ def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS) -> Da
     hard = (F.when(d > hard_hi, 1 - F.exp(-(d - hard_hi) / 100.0))
             .when(d < hard_lo, (hard_lo - d) / 300.0).otherwise(F.lit(0.0)))
     dev = F.when(p < ph_lo, F.pow(ph_lo - p, 2)).when(p > ph_hi, F.pow(p - ph_hi, 2)).otherwise(F.lit(0.0))
-    extremes = towns.agg(F.max("ph_mean").alias("_pmax"), F.min("ph_mean").alias("_pmin"))
+    extremes = (towns if cities is None else cities).agg(F.max("ph_mean").alias("_pmax"), F.min("ph_mean").alias("_pmin"))
     scale = F.coalesce(F.pow(F.greatest(F.col("_pmax") - ph_hi, ph_lo - F.col("_pmin")), 2), F.lit(0.0))
     ph_pen = F.when(scale > 0, dev / scale).otherwise(F.lit(0.0))
+    ph_pen = F.least(ph_pen, F.lit(1.0)) if cap_ph else ph_pen
     n = F.col("n_ok") + F.col("n_fail")
     fails = F.when(n > 0, F.col("n_fail") / n * F.log1p(n)).otherwise(F.lit(0.0))
     raw = F.lit(100.0) * (F.lit(weights["hardness"]) * hard + F.lit(weights["ph"]) * ph_pen
@@ -204,6 +208,19 @@ def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS) -> Da
             .drop("_pmax", "_pmin"))
 
 
+def quality_of_parts(lines: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Water quality of parts of cities: lines, samples, means and counts per city and the columns ``parts``.
+
+    ``lines`` has a city and a date in every row. Within a part, lines of one date form a
+    sample, and the last line of a repeated parameter counts. Null parts form rows of their own.
+    """
+    # The samples' functions go by the city, so each part is a city of its own to them.
+    of_parts = lines.withColumn("city", F.struct("city", *parts))
+    quality = municipal_quality(summarize_latest(latest_readings(of_parts)))
+    counts = of_parts.groupBy("city").agg(F.count(F.lit(1)).alias("lines"))
+    return quality.join(counts, "city").select("city.*", "lines", "samples", "ph_mean", "hardness_mean", "n_ok", "n_fail")
+
+
 def quality_table(raw: DataFrame) -> DataFrame:
     """Whole water-quality chain on long rows: register -> municipal quality with non-potability.
 

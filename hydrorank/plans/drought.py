@@ -19,7 +19,7 @@ from hydrorank.operators import drought as dr
 from hydrorank.operators import spatial as sp
 from hydrorank.operators.scoring import towns
 from hydrorank.sources.sinks import write_parquet
-from hydrorank.sources.snapshots import input_fingerprint, rebuild, reuse_or_build
+from hydrorank.sources.snapshots import input_fingerprint, reuse_or_build, store_build
 from hydrorank.sources.tables import Tables, table_path, work_dir
 
 STATION_LINK_TYPE = "array<struct<station_code:string,station:string,distance_km:double,risk_norm:double>>"
@@ -98,14 +98,16 @@ def _drought_fingerprint(spark: SparkSession, tables_dir: str, escalate: bool) -
 
 def run_drought_job(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                     escalate: bool = False) -> DataFrame:
-    """Compute the municipal drought table, overwrite it at ``output_path`` and return it read back.
+    """Compute the municipal drought table, write it and return it read back.
 
-    The table is always rebuilt; its input fingerprint is recorded so that
-    later jobs needing it can reuse it while the inputs stay the same.
+    A table at ``output_path`` is overwritten. Without one, each run has a folder of its
+    own, and later jobs that need the table reuse it while its inputs stay the same.
     """
-    path = output_path or drought_table_path(spark, tables_dir, escalate)
-    return rebuild(spark, path, _drought_fingerprint(spark, tables_dir, escalate),
-                   lambda: drought_scores(Tables(spark, tables_dir), escalate))
+    scores = drought_scores(Tables(spark, tables_dir), escalate)
+    if output_path:
+        write_parquet(scores, output_path)
+        return spark.read.parquet(output_path)
+    return store_build(spark, drought_table_path(spark, tables_dir, escalate), scores, _drought_fingerprint(spark, tables_dir, escalate))
 
 
 def drought_table(spark: SparkSession, tables_dir: str, escalate: bool = False) -> DataFrame:
@@ -119,9 +121,7 @@ def drought_table(spark: SparkSession, tables_dir: str, escalate: bool = False)
 
 def read_reservoir_levels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed levels from 2015 on, written as a table and returned."""
-    path = work_dir(spark, folder_tag(tables_dir), "reservoir_levels_typed")
-    write_parquet(typed_levels(Tables(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return store_build(spark, work_dir(spark, folder_tag(tables_dir), "reservoir_levels_typed"), typed_levels(Tables(spark, tables_dir)))
 
 
 def reservoir_annual_fill_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 # Plain decimal after trimming and turning commas into dots, else NULL.
 _DECIMAL = (
     "CASE WHEN regexp_matches(replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ',', '.'), "
-    "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+    "'^[+-]?[0-9]+(\\.[0-9]*)?$') "
     "THEN CAST(replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), ',', '.') AS DOUBLE) END"
 )
 

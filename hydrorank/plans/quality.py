@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from hydrorank.operators.scoring import towns
 from hydrorank.plans.drought import folder_tag
 from hydrorank.sources.scratch import materialize
 from hydrorank.sources.sinks import write_parquet
-from hydrorank.sources.tables import Tables, path_exists, work_dir
+from hydrorank.sources.snapshots import store_build
+from hydrorank.sources.tables import Tables, child_names, work_dir
 
 QUALITY_COLUMNS = ("city", "region", "province", "ph_mean", "hardness_mean", "n_ok", "n_fail",
                    "samples", "potable_samples", "non_potability")
@@ -23,11 +26,16 @@ def clean_lines(t: Tables) -> DataFrame:
 
 
 def run_quality_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the municipal quality table, worst water first, and return it read back."""
-    path = output_path or work_dir(spark, folder_tag(tables_dir), "municipal_quality")
-    table = q.quality_table(Tables(spark, tables_dir).water_readings).select(*QUALITY_COLUMNS)
-    write_parquet(table.orderBy(F.col("non_potability").desc(), F.col("city")), path)
-    return spark.read.parquet(path).orderBy(F.col("non_potability").desc(), F.col("city"))
+    """Write the municipal quality table, worst water first, and return it read back.
+
+    A table at ``output_path`` is overwritten; without one, each run has a folder of its own.
+    """
+    order = (F.col("non_potability").desc(), F.col("city"))
+    table = q.quality_table(Tables(spark, tables_dir).water_readings).select(*QUALITY_COLUMNS).orderBy(*order)
+    if output_path:
+        write_parquet(table, output_path)
+        return spark.read.parquet(output_path).orderBy(*order)
+    return store_build(spark, work_dir(spark, folder_tag(tables_dir), "municipal_quality"), table).orderBy(*order)
 
 
 def ingest_register(raw: DataFrame, table_path: str, quarantine_path: str,
@@ -46,7 +54,8 @@ def ingest_register(raw: DataFrame, table_path: str, quarantine_path: str,
         src = src.where(F.col("row_block").between(*blocks))
     typed = q.quality_register_ingest(src).withColumn("row_block", F.floor(F.col("row_no") / block_rows).cast("long"))
     spark = raw.sparkSession
-    if path_exists(spark, table_path):
+    # A first write that was stopped leaves a folder without blocks.
+    if any(name.startswith("row_block=") for name in child_names(spark, table_path)):
         typed = materialize(typed, "register_piece")
         stored = (spark.read.parquet(table_path).withColumn("row_block", F.col("row_block").cast("long"))
                   .join(typed.select("row_block").distinct(), "row_block", "left_semi")
@@ -61,9 +70,7 @@ def ingest_register(raw: DataFrame, table_path: str, quarantine_path: str,
 # ------------------------------------------------------------ query entry points
 
 def read_quality_register_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = work_dir(spark, folder_tag(tables_dir), "register_typed")
-    write_parquet(clean_lines(Tables(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return store_build(spark, work_dir(spark, folder_tag(tables_dir), "register_typed"), clean_lines(Tables(spark, tables_dir)))
 
 
 def assemble_samples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +100,8 @@ def quality_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_register_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, folder_tag(tables_dir), "register_ingest")
+    """Ingest the whole register into a new table; pieces of a register go to ``ingest_register`` with one table."""
+    base = work_dir(spark, folder_tag(tables_dir), "register_ingest", uuid.uuid4().hex)
     ingest_register(Tables(spark, tables_dir).water_readings, f"{base}/lines", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/lines").drop("row_block")
 
@@ -157,3 +165,35 @@ def unmatched_register_cities_query(spark: SparkSession, tables_dir: str) -> Dat
     line_counts = lines.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("lines"))
     return (cities.join(names, "city", "left_anti").join(line_counts, "city", "left")
             .select("city", "samples", "lines"))
+
+
+def _dated_lines(t: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
+    return q.read_quality_register(t.water_readings, extra=extra).where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
+
+
+def namesake_quality_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of cities whose name several towns share, split by town where the province tells them apart.
+
+    Lines whose province has no or several towns of the name form one row without a town key.
+    """
+    t = Tables(spark, tables_dir)
+    named = _town_names(t).join(t.provinces.select("cpro", clean_city(F.col("province")).alias("in_province")), "cpro", "left")
+    shared = named.groupBy(F.col("name").alias("city")).agg(F.count(F.lit(1)).alias("towns")).where(F.col("towns") >= 2).select("city")
+    told_apart = (named.groupBy(F.col("name").alias("city"), "in_province").agg(F.count(F.lit(1)).alias("towns"), F.first("cpro").alias("cpro"), F.first("cmun").alias("cmun"))
+                  .where((F.col("towns") == 1) & F.col("in_province").isNotNull()).drop("towns"))
+    lines = _dated_lines(t)
+    of_namesakes = (lines.join(shared, "city", "left_semi").withColumn("in_province", clean_city(F.col("province")))
+                    .join(told_apart, ["city", "in_province"], "left"))
+    cities = q.municipal_quality(q.summarize_latest(q.latest_readings(lines)))
+    return q.non_potability_score(q.quality_of_parts(of_namesakes, ["cpro", "cmun"]), cities=cities)
+
+
+def quality_by_network_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each distribution network of a city beside that of the whole city."""
+    lines = _dated_lines(Tables(spark, tables_dir), ("network",))
+    cities = materialize(q.municipal_quality(q.summarize_latest(q.latest_readings(lines))), "municipal-quality")
+    scored = q.non_potability_score(q.quality_of_parts(lines, ["network"]), cities=cities, cap_ph=True)
+    whole = q.non_potability_score(cities).select("city", F.col("non_potability").alias("city_non_potability"))
+    networks = scored.groupBy("city").agg(F.count(F.lit(1)).alias("networks"))
+    return (scored.join(whole, "city").join(networks, "city")
+            .select("city", "network", "samples", "ph_mean", "hardness_mean", "n_ok", "n_fail", "non_potability", "city_non_potability", "networks"))

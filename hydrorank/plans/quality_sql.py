@@ -20,7 +20,7 @@ LIMITS_CTE = "limits(parameter, lo, hi) AS (VALUES " + ", ".join(
 
 _TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 _DECIMAL = (
-    f"CASE WHEN regexp_matches(replace({_TRIM.format(x='{x}')}, ',', '.'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+    f"CASE WHEN regexp_matches(replace({_TRIM.format(x='{x}')}, ',', '.'), '^[+-]?[0-9]+(\\.[0-9]*)?$') "
     f"THEN CAST(replace({_TRIM.format(x='{x}')}, ',', '.') AS DOUBLE) END"
 )
 _DATE_RE = "'^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4})( [0-9]{1,2}:[0-9]{2}:[0-9]{2})?$'"
@@ -186,6 +186,55 @@ SELECT city, parameter, min(sample_date) AS first_date, max(sample_date) AS last
 FROM failures GROUP BY city, parameter, ended
 """
 
+def _parts_cte(parts: str, cap: str) -> str:
+    """Quality of parts of cities, from part_lines (city, the parts, sample_date, parameter, value, row_no)."""
+    return f"""
+part_latest AS (
+  SELECT city, {parts}, sample_date, parameter, arg_max_null(value, row_no) AS value
+  FROM part_lines GROUP BY city, {parts}, sample_date, parameter
+),
+part_samples AS (
+  SELECT city, {parts}, sample_date, max(CASE WHEN parameter = 'PH' THEN value END) AS ph,
+    max(CASE WHEN parameter = 'Dureza Total (CaCO3)' THEN value END) AS hardness,
+    count(*) FILTER (WHERE coalesce(value <= hi AND (lo IS NULL OR value >= lo), false)) AS n_ok, count(*) AS n
+  FROM part_latest JOIN limits USING (parameter) GROUP BY city, {parts}, sample_date
+),
+part_lines_count AS (SELECT city, {parts}, count(*) AS lines FROM part_lines GROUP BY city, {parts}),
+part_quality AS (
+  SELECT city, {parts}, count(*) AS samples, avg(ph) AS ph_mean, avg(hardness) AS hardness_mean,
+    CAST(sum(n_ok) AS BIGINT) AS n_ok, CAST(sum(n - n_ok) AS BIGINT) AS n_fail
+  FROM part_samples GROUP BY city, {parts}
+),
+part_scored AS (
+  SELECT p.*, least(greatest(100 * (
+      0.65 * CASE WHEN hardness_mean > 500 THEN 1 - exp(-(hardness_mean - 500) / 100.0) WHEN hardness_mean < 150 THEN (150 - hardness_mean) / 300.0 ELSE 0 END
+      + 0.20 * CASE WHEN s.scale > 0 THEN least({cap}, CASE WHEN ph_mean < 6.5 THEN pow(6.5 - ph_mean, 2) WHEN ph_mean > 9.5 THEN pow(ph_mean - 9.5, 2) ELSE 0 END / s.scale) ELSE 0 END
+      + 0.15 * n_fail / (n_ok + n_fail) * ln(1 + n_ok + n_fail)), 0), 100) AS non_potability
+  FROM part_quality p CROSS JOIN (SELECT coalesce(pow(greatest(pmax - 9.5, 6.5 - pmin), 2), 0) AS scale FROM extremes) s
+)"""
+
+
+NAMESAKE_QUALITY_SPLIT_SQL = f"""WITH {QUALITY_CTE},
+named AS (
+  SELECT m.cpro, m.cmun, upper({_TRIM.format(x='m.municipality')}) AS city, upper({_TRIM.format(x='p.province')}) AS in_province
+  FROM (SELECT cpro, cmun, arg_min(municipality, row_no) AS municipality FROM municipalities GROUP BY cpro, cmun) m LEFT JOIN provinces p USING (cpro)
+),
+part_lines AS (
+  SELECT k.city, CASE WHEN n.towns = 1 THEN n.cpro END AS cpro, CASE WHEN n.towns = 1 THEN n.cmun END AS cmun, k.sample_date, k.parameter, k.value, k.row_no
+  FROM keyed k LEFT JOIN (SELECT city, in_province, count(*) AS towns, min(cpro) AS cpro, min(cmun) AS cmun FROM named GROUP BY city, in_province) n
+    ON n.city = k.city AND n.in_province = upper({_TRIM.format(x='k.province')})
+  WHERE k.city IN (SELECT city FROM named GROUP BY city HAVING count(*) >= 2)
+),{_parts_cte("cpro, cmun", "1e9")}
+SELECT s.city, s.cpro, s.cmun, c.lines, s.samples, s.ph_mean, s.hardness_mean, s.n_ok, s.n_fail, s.non_potability
+FROM part_scored s JOIN part_lines_count c ON s.city = c.city AND s.cpro IS NOT DISTINCT FROM c.cpro AND s.cmun IS NOT DISTINCT FROM c.cmun"""
+
+QUALITY_BY_NETWORK_SQL = f"""WITH {QUALITY_CTE},
+part_lines AS (SELECT k.city, w.network, k.sample_date, k.parameter, k.value, k.row_no FROM keyed k JOIN water_readings w USING (row_no)),
+{_parts_cte("network", "1")}
+SELECT s.city, s.network, s.samples, s.ph_mean, s.hardness_mean, s.n_ok, s.n_fail, s.non_potability, q.non_potability AS city_non_potability,
+  count(*) OVER (PARTITION BY s.city) AS networks
+FROM part_scored s JOIN quality q USING (city)"""
+
 REFERENCE_SQL = {
     "limit_breach_episodes": LIMIT_BREACH_EPISODES_SQL,
     "read_quality_register": READ_QUALITY_REGISTER_SQL,
@@ -199,4 +248,6 @@ REFERENCE_SQL = {
     "register_validation_report": REGISTER_VALIDATION_REPORT_SQL,
     "quality_by_municipality_key": QUALITY_BY_MUNICIPALITY_KEY_SQL,
     "unmatched_register_cities": UNMATCHED_REGISTER_CITIES_SQL,
+    "namesake_quality_split": NAMESAKE_QUALITY_SPLIT_SQL,
+    "quality_by_network": QUALITY_BY_NETWORK_SQL,
 }

@@ -89,12 +89,12 @@ def run_ranking_job(spark: SparkSession, tables_dir: str, output_dir: str | None
         # The default ranking is kept as a table rebuilt only when inputs change.
         unordered = ranking(spark, tables_dir)
     else:
-        unordered = build_ranking(Tables(spark, tables_dir), drought_table(spark, tables_dir), weights)
+        unordered = materialize(build_ranking(Tables(spark, tables_dir), drought_table(spark, tables_dir), weights), "ranking")
     full = unordered.orderBy(*sc.ranking_order())
     write_csv(full, f"{out}/full")
-    written = spark.read.schema(full.schema).option("header", True).csv(f"{out}/full")
-    write_csv(sc.top_sections(written, top_n).drop("rank"), f"{out}/top", single_file=True)
-    return written.orderBy(*sc.ranking_order())
+    write_csv(sc.top_sections(unordered, top_n).drop("rank"), f"{out}/top", single_file=True)
+    # The table itself, as text cannot tell every name from an empty one.
+    return full
 
 
 # ------------------------------------------------------------ query entry points

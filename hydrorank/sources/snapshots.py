@@ -15,9 +15,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrorank.functions import constants
-from hydrorank.sources.sinks import write_parquet
-
-_STAMP = "_inputs_fingerprint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,21 +66,20 @@ def current_folder(spark: SparkSession, path: str) -> str:
     return (_read_text(spark, f"{path}.current") or f" {path}").split(" ", 1)[1]
 
 
-def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The newest build of the table named ``path`` if its inputs are unchanged, else a new build.
+def store_build(spark: SparkSession, path: str, table: DataFrame, fingerprint: str = "") -> DataFrame:
+    """Write a new build of the table named ``path`` and return it read back.
 
     Every build has a folder of its own, so tables already handed out stay readable. The
     note of the newest one is written last, so a stopped build is never reused.
     """
-    if (_read_text(spark, f"{path}.current") or "").split(" ", 1)[0] != fingerprint:
-        folder = f"{path}-{uuid.uuid4().hex}"
-        build().write.parquet(folder)
-        _write_text(spark, f"{path}.current", f"{fingerprint} {folder}")
-    return spark.read.parquet(current_folder(spark, path))
+    folder = f"{path}-{uuid.uuid4().hex}"
+    table.write.parquet(folder)
+    _write_text(spark, f"{path}.current", f"{fingerprint} {folder}")
+    return spark.read.parquet(folder)
 
 
-def rebuild(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Overwrite the table at ``path`` with ``build()`` and record the inputs' fingerprint."""
-    write_parquet(build(), path)
-    _write_text(spark, f"{path}/{_STAMP}", fingerprint)
-    return spark.read.parquet(path)
+def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest build of the table named ``path`` if its inputs are unchanged, else a new build."""
+    if (_read_text(spark, f"{path}.current") or "").split(" ", 1)[0] != fingerprint:
+        return store_build(spark, path, build(), fingerprint)
+    return spark.read.parquet(current_folder(spark, path))

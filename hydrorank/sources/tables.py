@@ -44,6 +44,7 @@ SCHEMAS: dict[str, StructType] = {
         ("non_potable_norm", D), ("water_stress", D), ("consumption_l_person", D), ("potable_access_pct", D)),
     "gazetteer": _schema(("query", S), ("lat", D), ("lon", D)),
     "reservoir_geocodes": _schema(("name", S), ("lat", D), ("lon", D)),
+    "provinces": _schema(("cpro", L), ("province", S)),
 }
 
 
@@ -81,15 +82,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(conf).exists(jpath)
 
 
-def child_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers of the completely written tables ``<prefix><number>`` in a folder, ascending; none if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    found = [status.getPath().getName() for status in fs.listStatus(jpath)]
-    return sorted(int(name.removeprefix(prefix)) for name in found if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the completely written tables ``<prefix><number>`` in a folder, ascending."""
+    return sorted(int(name.removeprefix(prefix)) for name in child_names(spark, path)
+                  if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("water_readings", "reservoir_levels", "spi_stations", "municipalities", "census_sections",
-          "regions", "gazetteer", "reservoir_geocodes")
+          "regions", "gazetteer", "reservoir_geocodes", "provinces")
 
 
 def data_dir(scale: str) -> str:

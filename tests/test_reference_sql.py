@@ -43,6 +43,8 @@ CASES = {
     "register_validation_report": quality.register_validation_report_query,
     "quality_by_municipality_key": quality.quality_by_municipality_key_query,
     "unmatched_register_cities": quality.unmatched_register_cities_query,
+    "namesake_quality_split": quality.namesake_quality_split_query,
+    "quality_by_network": quality.quality_by_network_query,
     "regional_composite": ranking.regional_composite_query,
     "minmax_scale": ranking.minmax_scale_query,
     "dedupe_first": ranking.dedupe_first_query,

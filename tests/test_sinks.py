@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from hydrorank.plans import lookup
+from hydrorank.plans import lookup, quality, ranking
 from hydrorank.plans.quality import ingest_register
 from hydrorank.sources.tables import Tables
 
@@ -23,6 +23,38 @@ def test_register_ingest_in_pieces_and_again_keeps_each_line_once(spark, sf001):
     assert flagged.count() == table.where("bad_city OR bad_date OR bad_value").count()
 
 
+def test_register_ingest_starts_again_after_a_stopped_first_write(spark, tmp_path):
+    rows = [(i, "Norte", "P", " Villa\t", "1/2/2020", "PH", v, "u") for i, v in enumerate(("7,1", ",5", "<3"))]
+    raw = spark.createDataFrame(rows, "row_no long, region string, province string, city string, sample_date string, parameter string, value string, unit string")
+    raw = raw.selectExpr("*", "'l' AS laboratory", "'b' AS bulletin_class")
+    os.makedirs(tmp_path / "lines" / "_temporary")
+    ingest_register(raw, str(tmp_path / "lines"), str(tmp_path / "quarantine"))
+    assert [(r["city"], r["value"]) for r in spark.read.parquet(str(tmp_path / "lines")).orderBy("row_no").collect()] == [("VILLA", 7.1), ("VILLA", None), ("VILLA", None)]
+
+
+def test_results_stay_readable_and_a_shrunk_register_gives_only_its_lines(spark, tmp_path, sf001):
+    source = str(tmp_path / "tables")
+    lines = Tables(spark, sf001).water_readings
+    lines.write.parquet(f"{source}/water_readings.parquet")
+    jobs = (quality.quality_job_query, quality.read_quality_register_query, quality.quality_register_ingest_query)
+    before = [job(spark, source) for job in jobs]
+    counts = [table.count() for table in before]
+    lines.where("row_no < 500").write.mode("overwrite").parquet(f"{source}/water_readings.parquet")
+    after = [job(spark, source) for job in jobs]
+    assert after[2].count() == lines.where("row_no < 500").count() and [table.count() for table in before] == counts
+
+
+def test_any_text_survives_the_ranking_job(spark, tmp_path, sf001):
+    from hydrorank.operators.scoring import RANKING_COLUMNS
+    from hydrorank.sources.sinks import write_csv
+    table = spark.createDataFrame([("1", 'two\nlines, "quoted"'), ("2", ""), ("3", None)], "section_id string, municipality string")
+    write_csv(table, str(tmp_path / "csv"))
+    read = spark.read.schema(table.schema).option("header", True).option("multiLine", True).option("nullValue", "\0").csv(str(tmp_path / "csv"))
+    assert read.count() == 3 and read.where("section_id = 1").first()["municipality"] == 'two\nlines, "quoted"'
+    ranked = ranking.run_ranking_job(spark, sf001, str(tmp_path / "ranking"))
+    assert ranked.columns == list(RANKING_COLUMNS) and ranked.count() == Tables(spark, sf001).census_sections.count()
+
+
 def test_geocode_rerun_appends_nothing(spark, sf001):
     t = Tables(spark, sf001)
     cache = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "cache")
