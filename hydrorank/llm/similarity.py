@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrorank.llm.components import connected_components
@@ -35,10 +35,12 @@ COUNTERS = 1 << 22
 BLOCK = 1 << 16
 #: Largest set that may count as small.
 MOST_SMALL = 12
-#: Similar sets of more than ENOUGH_FROM shingles share at least ENOUGH keys.
+#: Similar sets of more than ENOUGH_FROM shingles share at least ENOUGH keys; a hub is tried from half of them on.
 ENOUGH, ENOUGH_FROM = 6, 16
 #: Hubs that the sets of a group are compared with in a round, and the rounds.
-HUBS, HUB_ROUNDS = 6, 1
+HUBS, HUB_ROUNDS = 6, 2
+#: Bits of the map that tells very different sets apart before their texts are fetched.
+MAP_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -90,7 +92,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per document: size and fingerprint (``h1``, ``h2``) of its set, its rarest shingles in a fixed order, and the length of their lists."""
+    """Per document: size and fingerprint (``h1``, ``h2``) of its set, its rarest shingles in a fixed order, the length of their lists, and a bit map of all its shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +106,16 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     count = often[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
                     first = np.argsort(count, kind="stable")[: n - least_overlap(n) + (2 if n <= ENOUGH_FROM else ENOUGH)]
                     load = int(np.maximum(count[first], chance).sum()) - int(chance) * len(first)
-                    rows.append((n, int(hashes.sum(dtype=np.uint64).view(np.int64)), int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), load, hashes[first].view(np.int64)))
-                n, h1, h2, load, rare = zip(*rows)
+                    bits = np.zeros(MAP_BITS, bool)
+                    bits[(hashes >> np.uint64(32)).astype(np.int64) % MAP_BITS] = True
+                    rows.append((n, int(hashes.sum(dtype=np.uint64).view(np.int64)), int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), load, np.packbits(bits).view(np.int64), hashes[first].view(np.int64)))
+                n, h1, h2, load, bits, rare = zip(*rows)
+                bits = pa.FixedSizeListArray.from_arrays(np.concatenate(bits), MAP_BITS // 64).cast(pa.list_(pa.int64()))
                 rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32), np.concatenate(rare))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x, pa.int64()) for x in (n, h1, h2, load)), rare],
-                                                 names=["doc_id", "n", "h1", "h2", "load", "rare"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x, pa.int64()) for x in (n, h1, h2, load)), bits, rare],
+                                                 names=["doc_id", "n", "h1", "h2", "load", "bits", "rare"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, h1 long, h2 long, load long, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, h1 long, h2 long, load long, bits array<long>, rare array<long>")
 
 
 def small_boundary(sets: DataFrame) -> int:
@@ -131,11 +136,14 @@ def small_boundary(sets: DataFrame) -> int:
 
 
 def join_keys(sets: DataFrame, boundary: int) -> DataFrame:
-    """The keys under which each set looks for others: (key, doc_id, n)."""
+    """The keys under which each set looks for others: (key, doc_id, n, place).
+
+    ``place`` is how many of the set's shingles are rarer than the key; -1 for pairs of shingles.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, size = [], []
+            found, places, size = [], [], []
             for n, rare in zip(batch["n"].to_pylist(), batch["rare"]):
                 rare, own = rare.values.to_numpy().view(np.uint64), []
                 if n <= boundary:
@@ -144,13 +152,14 @@ def join_keys(sets: DataFrame, boundary: int) -> DataFrame:
                 if 100 * n > SIMILAR * boundary:
                     own.append(rare[:-1] if n <= ENOUGH_FROM else rare)
                 found += own
+                places += [np.full(len(own[0]), -1) if n <= boundary and k == 0 else np.arange(len(x)) for k, x in enumerate(own)]
                 size.append(sum(map(len, own)))
             at = np.repeat(np.arange(len(size)), size)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), batch["doc_id"].take(pa.array(at)), batch["n"].take(pa.array(at))],
-                                             names=["key", "doc_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), batch["doc_id"].take(pa.array(at)), batch["n"].take(pa.array(at)), pa.array(np.concatenate([np.zeros(0, np.int64), *places]), pa.int64())],
+                                             names=["key", "doc_id", "n", "place"])
 
     # Sets of one or two shingles are only similar to equal ones.
-    return sets.where("n > 2").select("doc_id", "n", "rare").mapInArrow(keys, "key long, doc_id long, n long")
+    return sets.where("n > 2").select("doc_id", "n", "rare").mapInArrow(keys, "key long, doc_id long, n long, place long")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -180,19 +189,43 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= SIMILAR * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def often_enough(pairs: DataFrame, hubs: bool = False) -> DataFrame:
-    """The pairs (a, b) of sizes n and m that meet under as many keys as similar sets must.
+def overlap_needed() -> Column:
+    """Fewest shingles that two similar sets of sizes ``n`` and ``m`` have in common."""
+    return F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
+
+
+def hub_pairs(near: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sizes n and m that meet under some keys; between large sets a single one is often chance."""
+    sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
+    met = near.where(sizes).groupBy("a", "b", "n", "m").agg(F.count("*").alias("keys"))
+    return met.where((F.least("n", "m") <= ENOUGH_FROM) | (F.col("keys") >= ENOUGH // 2)).select("a", "b")
+
+
+def pairs_left(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be similar: every similar pair is among them.
 
-    What two large sets share beyond their keys lies among the frequent shingles of one of
-    them, so the keys must make up the rest of the overlap that the threshold asks for. A hub
-    stands for a part of a set's keys only; there a few are enough to try a pair.
+    All shingles have one order, the rarest first. What two similar sets share cannot begin
+    late in either of them, or too little would be left to share. So a key only brings
+    together sets that have it early enough for their two sizes; in a large group whose
+    members share much but not enough, hardly any do.
     """
-    least = lambda n: F.ceil(SIMILAR * F.col(n) / 100)
-    overlap = F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
-    need = F.lit(ENOUGH // 2) if hubs else overlap - F.greatest(least("n"), least("m")) + ENOUGH
+    a = apart.select("key", F.col("doc_id").alias("a"), "n", "place", "component")
+    b = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("component").alias("other"))
     sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
-    met = pairs.where(sizes).groupBy("a", "b", "n", "m").agg(F.count("*").alias("keys"))
-    return met.where((F.least("n", "m") <= ENOUGH_FROM) | (F.col("keys") >= need)).select("a", "b")
+    early = (F.col("place") <= F.col("n") - overlap_needed()) & (F.col("there") <= F.col("m") - overlap_needed())
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & sizes & early).select("a", "b", "n", "m").distinct()
+
+
+def maps_agree(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Those pairs (a, b) of sizes n and m whose bit maps do not rule out that they are similar.
+
+    Each bit in which the maps differ stands for at least one shingle that only one set has.
+    """
+    # An id that occurs with several texts has several maps.
+    maps = lambda name, size, bits: signed.select(F.col("doc_id").alias(name), F.col("n").alias(size), F.col("bits").alias(bits))
+    both = pairs.join(maps("a", "n", "x"), ["a", "n"]).join(maps("b", "m", "y"), ["b", "m"])
+    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return both.where(differ <= F.col("n") + F.col("m") - 2 * overlap_needed()).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -220,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"),
                         F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("n")).otherwise(F.col("hub.n")).alias("n"),
                         F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("hub.n")).otherwise(F.col("n")).alias("m")))
-        pairs = materialize(often_enough(near, hubs=True), "pairs")
+        pairs = materialize(hub_pairs(near), "pairs")
         found = materialize(similar(pairs, sets_of(docs, pairs)), "links")
         links, tried = (found, pairs) if links is None else (links.unionByName(found), tried.unionByName(pairs))
         joined = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -228,10 +261,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         apart = materialize(apart.join(mixed, "key"), "apart")
     # What the hubs have not joined is compared directly.
-    other = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
-    rest = often_enough(apart.withColumnRenamed("doc_id", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & sizes))
-    rest = materialize(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+    rest = materialize(maps_agree(pairs_left(apart).join(tried, ["a", "b"], "left_anti"), alone), "pairs")
     more = similar(rest, sets_of(docs, rest))
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     return (signed.select("doc_id", F.col("n").alias("n_shingles"), "n", "h1", "h2").join(first, ["n", "h1", "h2"], "left").join(final, "first", "left")
