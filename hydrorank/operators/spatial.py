@@ -1,26 +1,31 @@
 """Distance joins between towns, reservoirs and stations.
 
 Spark plans a join on an inequality of distances as a nested loop over all
-pairs. Both joins here instead bucket points on the unit sphere into cubic
-cells as wide as the search chord, copy the smaller side into the 27 cells
-around each of its points, and equi-join on the cell (and zone). Only pairs
-in neighbouring cells are ever formed, and the haversine filter then keeps
-the exact ones, so results equal a full cross join.
+pairs. The joins here instead bucket points on the unit sphere into cubic
+cells and equi-join on the cell (and zone). Within a radius, cells are as wide
+as the search chord and the smaller side is copied into the 27 cells around each
+of its points. The nearest points are found by splitting cells step by step and
+dropping those too far away. The haversine distance then keeps the exact pairs,
+so results equal a full cross join.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrorank.functions.constants import EARTH_RADIUS_KM, RESERVOIR_RADII_KM
+from hydrorank.functions.constants import RESERVOIR_RADII_KM
 from hydrorank.sources.scratch import materialize
-from hydrorank.functions.geo import assign_zone, chord_for_km, grid_cell, haversine_km, neighbour_cells
+from hydrorank.functions.geo import assign_zone, chord_for_km, grid_cell, haversine_km, neighbour_cells, unit_vector
 
-_HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
+#: The nearest search splits a cell into this many along each axis, until no cell that is left holds more than
+#: FEW_POINTS or cells are FINEST_SIDE wide (about 400 m; the sphere's radius is 1).
+SPLIT, FEW_POINTS, FINEST_SIDE = 4, 64, 4.0 ** -7
+#: Slack on chords, so that rounding drops no neighbour or tie.
+ROUNDING = 1e-9
 
 
 def with_zone(df: DataFrame, lat: str = "lat", lon: str = "lon", output: str = "zone") -> DataFrame:
@@ -81,68 +86,58 @@ def pairs_within(town_rows: DataFrame, reservoirs: DataFrame, radius_km: float)
     return near.where(F.col("distance_km") <= radius_km).select("cpro", "cmun", "reservoir", "distance_km")
 
 
-def initial_radius_km(n_points: int, k: int, area_km2: float = 1.0e6) -> float:
-    """Radius at which k of ``n_points`` spread over ``area_km2`` would be expected.
-
-    Only the number of search rounds depends on it, never the result.
-    """
-    if n_points <= 0:
-        return _HALF_CIRCUMFERENCE_KM
-    return max(5.0, math.sqrt(k * area_km2 / (math.pi * n_points)))
+def _occupied_cells(right: DataFrame, match_cols: Sequence[str], side: float) -> DataFrame:
+    """Every occupied cell of a grid: its parent (four times as wide), its number of points and the box around them."""
+    axes = dict(zip("xyz", unit_vector(F.col("r_lat"), F.col("r_lon"))))
+    placed = right.select(*match_cols, *(v.alias(f"_{a}") for a, v in axes.items()),
+                          grid_cell(F.col("r_lat"), F.col("r_lon"), SPLIT * side).alias("_parent"),
+                          grid_cell(F.col("r_lat"), F.col("r_lon"), side).alias("_cell"))
+    return placed.groupBy(*match_cols, "_parent", "_cell").agg(
+        F.count(F.lit(1)).alias("_n"), *(F.min(f"_{a}").alias(f"_{a}_lo") for a in axes), *(F.max(f"_{a}").alias(f"_{a}_hi") for a in axes))
 
 
 def nearest_neighbours(left: DataFrame, right: DataFrame, k: int, left_keys: Sequence[str],
-                       right_key: str, match_cols: Sequence[str] = (), start_km: float | None = None) -> DataFrame:
+                       right_key: str, match_cols: Sequence[str] = ()) -> DataFrame:
     """The ``min(k, candidates)`` nearest right points of every left point, no distance cap.
 
-    ``left``: left_keys, lat, lon (+ match_cols). ``right``: right_key, r_lat, r_lon
+    ``left``: left_keys (unique), lat, lon (+ match_cols). ``right``: right_key, r_lat, r_lon
     (+ match_cols and payload columns). Returns one row per (left point, neighbour)
     with ``distance_km`` and ``nn_rank`` (1 = nearest; ties by ``right_key``).
-
-    The search radius grows fourfold each round (the first radius comes from the
-    right side's density, so most points finish in the first round and only
-    sparse leftovers go further). A left point is finished once k
-    neighbours lie within the radius, since no farther point can displace them;
-    only unfinished points go round again. The last round covers the whole
-    sphere, so points with fewer than k possible neighbours get all of them.
-    Each round's result is written to the shared checkpoint folder, so later
-    rounds and the final union read it back instead of recomputing the lineage.
+    Points without coordinates take no part.
+
+    The search goes down a hierarchy of grids. The number of points in each cell and the box
+    around them bound the distance of a left point's k-th neighbour from above; cells that
+    lie wholly beyond that bound are dropped, the others are split, until all that are left
+    hold few points. So a point far from everything meets a few cells at the near edge, and
+    one in a dense region only its surroundings. Each level is written to the shared
+    checkpoint folder.
     """
-    keys = list(left_keys)
-    points = materialize(left.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "knn-left")
-    n_left = points.count()
-    located_right = materialize(right.where(F.col("r_lat").isNotNull() & F.col("r_lon").isNotNull()), "knn-right")
-    radius = start_km or initial_radius_km(located_right.count(), k)
-    found: list[DataFrame] = []
-    finished_count = 0
-    while n_left > finished_count:
-        final = radius >= _HALF_CIRCUMFERENCE_KM
-        remaining = points
-        if found:
-            finished = found[0].where(F.col("nn_rank") == 1).select(*keys)
-            for extra in found[1:]:
-                finished = finished.unionByName(extra.where(F.col("nn_rank") == 1).select(*keys))
-            remaining = points.join(finished, keys, "left_anti")
-        pairs = _candidate_pairs(remaining, located_right, min(radius, _HALF_CIRCUMFERENCE_KM), match_cols)
-        if not final:
-            pairs = pairs.where(F.col("distance_km") <= radius)
-        order = Window.partitionBy(*keys).orderBy(F.col("distance_km"), F.col(right_key))
-        ranked = (pairs.withColumn("nn_rank", F.row_number().over(order))
-                  .withColumn("_within", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
-        done = ranked if final else ranked.where(F.col("_within") >= k)
-        top = materialize(done.where(F.col("nn_rank") <= k).drop("_within"), "knn-round")
-        found.append(top)
-        if final:
+    keys, match = list(left_keys), list(match_cols)
+    located = materialize(right.where(F.col("r_lat").isNotNull() & F.col("r_lon").isNotNull()), "knn-right")
+    axes = dict(zip("xyz", unit_vector(F.col("lat"), F.col("lon"))))
+    # The widest grid has eight cells, one for each octant.
+    octants = F.array(*(F.struct(*(F.lit(i).alias(c) for i, c in zip(cell, ("cx", "cy", "cz")))) for cell in itertools.product((-1, 0), repeat=3)))
+    open_cells = left.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn("_parent", F.explode(octants))
+    side = 1.0
+    while True:
+        met = open_cells.join(_occupied_cells(located, match, side), [*match, "_parent"])
+        nearest = sum(F.pow(F.greatest(F.col(f"_{a}_lo") - v, v - F.col(f"_{a}_hi"), F.lit(0.0)), 2) for a, v in axes.items())
+        farthest = sum(F.pow(F.greatest(v - F.col(f"_{a}_lo"), F.col(f"_{a}_hi") - v), 2) for a, v in axes.items())
+        of_point = Window.partitionBy(*keys)
+        within = F.sum("_n").over(of_point.orderBy("_farthest", "_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        bounded = (met.withColumn("_nearest", F.sqrt(nearest)).withColumn("_farthest", F.sqrt(farthest)).withColumn("_within", within)
+                   .withColumn("_bound", F.min(F.when(F.col("_within") >= k, F.col("_farthest"))).over(of_point)))
+        kept = bounded.where(F.col("_bound").isNull() | (F.col("_nearest") <= F.col("_bound") + ROUNDING))
+        kept = materialize(kept.select(*left.columns, "_cell", "_n"), "knn-cells")
+        fullest = kept.agg(F.max("_n")).first()[0] or 0
+        if fullest <= FEW_POINTS or side <= FINEST_SIDE:
             break
-        finished_count += top.where(F.col("nn_rank") == 1).count()
-        radius *= 4.0
-    if not found:
-        found.append(_candidate_pairs(points, located_right, 1.0, match_cols).limit(0)
-                     .withColumn("nn_rank", F.lit(1)))
-    result = found[0]
-    for extra in found[1:]:
-        result = result.unionByName(extra)
-    return result
+        open_cells = kept.drop("_n").withColumnRenamed("_cell", "_parent")
+        side /= SPLIT
+    pairs = kept.drop("_n").join(located.withColumn("_cell", grid_cell(F.col("r_lat"), F.col("r_lon"), side)), [*match, "_cell"]).drop("_cell")
+    pairs = pairs.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("r_lat"), F.col("r_lon")))
+    order = Window.partitionBy(*keys).orderBy(F.col("distance_km"), F.col(right_key))
+    return materialize(pairs.withColumn("nn_rank", F.row_number().over(order)).where(F.col("nn_rank") <= k), "knn")
 
 
 def reservoir_points(level_names: DataFrame, cache: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,36 @@ def test_nearest_stations_order_and_uncapped(spark):
     assert got == [(1, 1, "A"), (1, 2, "B"), (2, 1, "A"), (2, 2, "B")]
 
 
+def test_nearest_points_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(sp, "FEW_POINTS", 3)
+    rng = random.Random(3)
+    # A dense town, a spread-out country, places at the poles and the date line, equal places, and towns on far islands.
+    places = [(rng.gauss(40.4, 0.01), rng.gauss(-3.7, 0.01)) for _ in range(150)] + [(rng.uniform(36, 44), rng.uniform(-9, 3)) for _ in range(60)]
+    places += [(90.0, 0.0), (-90.0, 0.0), (10.0, 180.0), (10.0, -180.0)] + [(28.0, -16.0)] * 5 + [(None, 1.0)]
+    towns = [(rng.uniform(36, 44), rng.uniform(-9, 3)) for _ in range(80)] + [(rng.gauss(40.4, 0.01), rng.gauss(-3.7, 0.01)) for _ in range(40)]
+    towns += [(28.0, -16.0), (-40.0, 176.3), (0.0, 0.0), (10.0, 179.9), (89.0, 50.0), (None, None)]
+    stations = [(f"{i:03d}", lat, lon, "ab"[i % 7 == 0]) for i, (lat, lon) in enumerate(places)]
+
+    def km(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        return 2 * 6371 * math.asin(min(1.0, math.sqrt(math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2)))
+
+    left = spark.createDataFrame([(i, *t, "abc"[i % 3]) for i, t in enumerate(towns)], "town int, lat double, lon double, zone string")
+    right = spark.createDataFrame(stations, "code string, r_lat double, r_lon double, zone string")
+    for match in ([], ["zone"]):
+        found = sp.nearest_neighbours(left if match else left.drop("zone"), right if match else right.drop("zone"), 4, ["town"], "code", match)
+        got = {(r["town"], r["nn_rank"]): (r["code"], r["distance_km"]) for r in found.collect()}
+        want = {}
+        for i, (lat, lon) in enumerate(towns):
+            near = sorted((round(km(lat, lon, *s[1:3]), 7), s[0]) for s in stations if None not in (lat, s[1]) and (not match or s[3] == "abc"[i % 3]))
+            want |= {(i, rank): (code, d) for rank, (d, code) in enumerate(near[:4], 1)}
+        assert got.keys() == want.keys()
+        assert all(got[x][1] == pytest.approx(want[x][1], abs=1e-6) for x in want)
+        assert {x for x in want if got[x][0] != want[x][0]} <= {x for x in want if x[0] > 120}  # rounding decides between both sides of the date line
+    assert sp.nearest_neighbours(left.limit(0), right.drop("zone"), 2, ["town"], "code").count() == 0
+    assert sp.nearest_neighbours(left, right.drop("zone").limit(0), 2, ["town"], "code").count() == 0
+
+
 def test_blend_cases(spark):
     schema = "cpro long, cmun long, municipality string, stations array<struct<station:string,risk_norm:double>>"
     rows = [(1, 1, "Soria", [("Soria Observatorio", 100.0), ("Other", 0.0)]),
