@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hydrorank.functions.constants import GEO_CLUSTERS, IMPUTATION_CENTRE
 from hydrorank.functions.geo import haversine_km
+from hydrorank.operators.stats import value_ranks
 from hydrorank.sources.scratch import materialize
 
 SEED = 42
@@ -125,6 +126,37 @@ def imputation_quality(features: DataFrame, keys: list[str], label: str = "non_p
                                         "baseline_rmse double, n_predicted bigint")
 
 
+def prediction_ranges(features: DataFrame, keys: list[str], label: str = "non_potability", sure: float = 0.9) -> DataFrame:
+    """A prediction per town and the range that holds the true value with probability ``sure``.
+
+    Measured towns are split at random, by a hash of their key: three fifths train the forests, a
+    fifth calibrates the ranges and a fifth ('test') is left for the reader to check them on. A
+    second forest learns the squares of the values; with the first it tells how much towns of a
+    place vary. Errors of the calibration towns, in units of that variation, give the width of
+    all ranges, so they are narrow where neighbours agree. With too few calibration towns to
+    be sure, a range is all of 0 to 100; without any training town the prediction is null too.
+    """
+    fold = F.pmod(F.xxhash64(F.lit("ranges"), *keys), F.lit(5))
+    part = F.when(F.col(label).isNull(), "predict").when(fold == 0, "test").when(fold == 1, "calibrate").otherwise("train")
+    towns = materialize(features.select(*keys, "features", F.col(label).cast("double").alias("measured"), part.alias("part"))
+                        .withColumn("square", F.pow("measured", 2)), "range-towns")
+    train = towns.where("part = 'train'")
+    if train.isEmpty():
+        return towns.select(*keys, "part", "measured", F.lit(None).cast("double").alias("predicted"), F.lit(0.0).alias("low"), F.lit(100.0).alias("high"))
+    expected = forest("measured").fit(train).transform(towns).withColumnRenamed("prediction", "mean")
+    expected = forest("square").fit(train).transform(expected)
+    # One more unit of variation keeps places whose towns all agree from a range of no width.
+    varies = 1 + F.sqrt(F.greatest(F.col("prediction") - F.pow("mean", 2), F.lit(0.0)))
+    guessed = materialize(expected.select(*keys, "part", "measured", F.least(F.greatest("mean", F.lit(0.0)), F.lit(100.0)).alias("predicted"), varies.alias("varies")), "ranges")
+    errors = guessed.where("part = 'calibrate'").select((F.abs(F.col("measured") - F.col("predicted")) / F.col("varies")).alias("error"))
+    width = value_ranks(errors, "error").where(F.col("n_below") + F.col("n_equal") >= F.ceil(F.lit(sure) * (F.col("n") + 1))).agg(F.min("value").alias("width"))
+    reach = F.col("width") * F.col("varies")
+    return guessed.crossJoin(F.broadcast(width)).select(
+        *keys, "part", "measured", "predicted",
+        F.when(reach.isNull(), 0.0).otherwise(F.greatest(F.col("predicted") - reach, F.lit(0.0))).alias("low"),
+        F.when(reach.isNull(), 100.0).otherwise(F.least(F.col("predicted") + reach, F.lit(100.0))).alias("high"))
+
+
 def impute_with_forest(towns: DataFrame, features: DataFrame, keys: list[str],
                        label: str = "non_potability") -> DataFrame:
     """Measured values unchanged; missing ones predicted (clipped to 0-100) and flagged.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydrorank.operators import audit as au
 from hydrorank.operators import scoring as sc
 from hydrorank.operators import sensitivity as se
+from hydrorank.operators import stability as st
 from hydrorank.plans.drought import drought_table
 from hydrorank.plans.ranking import ranking
 from hydrorank.sources.tables import Tables
@@ -67,3 +68,11 @@ def driver_variance_share_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def spread_shortlist_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.spread_shortlist(ranking(spark, tables_dir))
+
+
+def scoring_fixes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.scoring_fixes(ranking(spark, tables_dir))
+
+
+def shortlist_stability_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.shortlist_stability(ranking(spark, tables_dir))

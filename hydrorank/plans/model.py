@@ -46,6 +46,10 @@ def imputation_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return im.imputation_quality(materialize(town_features(t), "imputation-features"), KEYS)
 
 
+def non_potability_ranges_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return im.prediction_ranges(town_features(Tables(spark, tables_dir)), KEYS)
+
+
 def ranking_with_imputed_potability_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The section ranking with missing town non-potability filled by the learned model."""
     t = Tables(spark, tables_dir)

@@ -158,6 +158,29 @@ SELECT section_id, drought_norm,
     / (SELECT count(drought_norm) FROM ranking) END AS drought_pct
 FROM ranking r"""
 
+SCORING_FIXES_SQL = f"""WITH {RANKING_CTE},
+pct AS (
+  SELECT r.*, (rank() OVER (ORDER BY drought_norm) - 1 + (count(*) OVER (PARTITION BY drought_norm) + 1) / 2.0)
+    / (SELECT count(drought_norm) FROM ranking) AS p
+  FROM ranking r WHERE drought_norm IS NOT NULL
+  UNION ALL SELECT r.*, NULL FROM ranking r WHERE drought_norm IS NULL
+),
+plain AS (SELECT section_id, row_number() OVER (ORDER BY score DESC, section_id) AS plain_rank FROM ranking WHERE score IS NOT NULL),
+scored AS (
+  SELECT 'plain' AS scoring, section_id, municipality, region, score FROM pct
+  UNION ALL SELECT 'drought_ranked', section_id, municipality, region, 0.10 * generation_norm + 0.1325 * p
+    + 0.2125 * non_potability_norm + 0.16 * demographic_fit_norm + 0.17 * income_norm + 0.225 * region_norm FROM pct
+  UNION ALL SELECT 'no_region', section_id, municipality, region, (0.10 * generation_norm + 0.1325 * drought_norm
+    + 0.2125 * non_potability_norm + 0.16 * demographic_fit_norm + 0.17 * income_norm) / 0.775 FROM pct
+  UNION ALL SELECT 'both', section_id, municipality, region, (0.10 * generation_norm + 0.1325 * p
+    + 0.2125 * non_potability_norm + 0.16 * demographic_fit_norm + 0.17 * income_norm) / 0.775 FROM pct
+),
+placed AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scoring ORDER BY score DESC, section_id) AS INTEGER) AS rank FROM scored WHERE score IS NOT NULL
+)
+SELECT scoring, rank, section_id, municipality, region, score, CAST(plain_rank AS INTEGER) AS plain_rank
+FROM placed LEFT JOIN plain USING (section_id) WHERE rank <= 50"""
+
 REPRESENTATION_CTE = f"""{RANKING_CTE},
 representation AS (
   SELECT g.region, g.region_norm, g.sections, coalesce(t.n, 0) AS in_top50
@@ -231,6 +254,7 @@ REFERENCE_SQL = {
     "driver_profile": DRIVER_PROFILE_SQL,
     "weight_tolerance": WEIGHT_TOLERANCE_SQL,
     "driver_variance_share": DRIVER_VARIANCE_SHARE_SQL,
+    "scoring_fixes": SCORING_FIXES_SQL,
     "driver_histogram": DRIVER_HISTOGRAM_SQL,
     "percentile_rank": PERCENTILE_RANK_SQL,
     "regional_representation": REGIONAL_REPRESENTATION_SQL,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+from hydrorank.operators import impute
 from hydrorank.plans import model
 from hydrorank.sources.tables import Tables
+from tests.conftest import data_dir
 
 
 def test_geo_clusters_are_a_converged_partition(spark, sf001):
@@ -54,6 +56,26 @@ def test_imputation_keeps_measured_values_and_flags_predictions(spark, sf001):
             assert got["imputed"] and 0.0 <= got["non_potability"] <= 100.0
 
 
+def test_ranges_hold_nine_in_ten_towns_that_no_model_saw(spark):
+    rows = model.non_potability_ranges_query(spark, data_dir("sf0.1")).collect()
+    parts = {p: [r for r in rows if r["part"] == p] for p in ("train", "calibrate", "test", "predict")}
+    assert all(0 <= r["low"] <= r["predicted"] <= r["high"] <= 100 for r in rows)
+    assert all((r["measured"] is None) == (r["part"] == "predict") for r in rows)
+    held = sum(r["low"] <= r["measured"] <= r["high"] for r in parts["test"]) / len(parts["test"])
+    assert abs(held - 0.9) <= 0.01 + 1.2 * math.sqrt(1 / len(parts["calibrate"]) + 1 / len(parts["test"]))
+    measured = sorted(r["measured"] for r in rows if r["measured"] is not None)
+    spread = measured[len(measured) * 95 // 100] - measured[len(measured) * 5 // 100]
+    assert sum(r["high"] - r["low"] for r in parts["predict"]) / len(parts["predict"]) < spread
+
+
+def test_few_measured_towns_leave_the_whole_range(spark):
+    towns = [(i, 1, 40.0 + i / 10, -3.0, 0, float(i) if i < 12 else None) for i in range(20)]
+    rows = impute.prediction_ranges(impute.location_features(
+        spark.createDataFrame(towns, "cpro long, cmun long, lat double, lon double, row_no int, non_potability double"),
+        spark.createDataFrame([(i, 1, 0) for i in range(20)], "cpro long, cmun long, cluster int"), ["cpro", "cmun"]), ["cpro", "cmun"]).collect()
+    assert len(rows) == 20 and {(r["low"], r["high"]) for r in rows} == {(0.0, 100.0)}
+
+
 def test_alternative_rankings_keep_one_row_per_section(spark, sf001):
     sections = Tables(spark, sf001).census_sections.count()
     for job in (model.ranking_with_imputed_potability_query, model.ranking_from_raw_query):

@@ -57,6 +57,7 @@ CASES = {
     "ranking_summary": audit.ranking_summary_query,
     "driver_contribution": audit.driver_contribution_query,
     "driver_profile": audit.driver_profile_query,
+    "scoring_fixes": audit.scoring_fixes_query,
     "weight_tolerance": audit.weight_tolerance_query,
     "driver_variance_share": audit.driver_variance_share_query,
     "driver_histogram": audit.driver_histogram_query,
