@@ -4,8 +4,8 @@ Pass one scatters rows uniformly over buckets that fit a task's memory, by a see
 hash of the row. Pass two shuffles each bucket (Fisher-Yates) and numbers its rows.
 Buckets follow each other, so a row's place in the whole order is the bucket's start
 plus its place there; dealing that order round-robin gives shards whose row counts
-differ by one at most. The same seed and rows give the same shards on every run, also
-when a lost task runs again.
+differ by one at most. The number of buckets comes from the data alone, so the same seed
+and rows give the same shards on every run and cluster, also when a lost task runs again.
 """
 
 from __future__ import annotations
@@ -21,16 +21,15 @@ from hydrorank.sources.tables import table_path
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, id_column: str = "doc_id", text_column: str = "text",
-                        seed: int = 7, bucket_bytes: int = 32 << 20) -> DataFrame:
+                        seed: int = 7, bucket_bytes: int = 8 << 20) -> DataFrame:
     """All rows with their columns, plus ``shard`` (0 to n_shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     Null ids and texts are ordinary values; equal rows keep separate slots; an empty
     table gives no rows. Input columns named like the added ones are replaced.
     """
-    spark = rows.sparkSession
     rows = rows.drop("shard", "slot", "_bucket", "_start", "_place")
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length(text_column), F.lit(0)) + 64)).first()[0] or 0
-    n_buckets = max(-(-n_bytes // bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(1, -(-n_bytes // bucket_bytes))
     key = F.xxhash64(F.lit(seed), F.col(id_column), F.when(F.col(id_column).isNull(), F.col(text_column)))
     scattered = rows.withColumn("_bucket", F.pmod(key, F.lit(n_buckets)))
     # One row per bucket: their running total is small whatever the number of rows.

@@ -111,6 +111,23 @@ def test_shards_are_even_gapless_and_repeatable(docs, no_docs):
     assert sharding.shuffle_into_shards(no_docs, 3).count() == 0
 
 
+def test_shards_do_not_depend_on_the_cluster_and_are_written_in_order(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS doc_id", "repeat('x', int(id)) AS text")
+    before, places = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("5", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            shards = sharding.shuffle_into_shards(rows, 4, bucket_bytes=9000)
+            places.append({r["doc_id"]: (r["shard"], r["slot"]) for r in shards.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert places[0] == places[1] and len(places[0]) == 400
+    sharding.write_shards(shards, str(tmp_path / "shards"))
+    for shard in range(4):
+        read = spark.read.parquet(str(tmp_path / "shards" / f"shard={shard}")).collect()
+        assert [r["slot"] for r in read] == list(range(100)) and all(places[0][r["doc_id"]] == (shard, r["slot"]) for r in read)
+
+
 def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(docs, no_docs):
     import tiktoken
 
