@@ -186,11 +186,17 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
 
 
 def sample_paragraphs(docs: DataFrame, max_rows: int = 2000, seed: int = 11) -> list[str]:
-    """One whole paragraph each of at most ``max_rows`` documents; documents and places are picked by seeded hashes of the id."""
+    """One whole paragraph each of at most ``max_rows`` documents; documents and places are picked by seeded hashes of the id.
+
+    The ids are picked first, so only the texts of the sample ever leave the tasks.
+    """
     lines = F.array_remove(F.split("text", "\n"), "")
     place = F.pmod(F.xxhash64(F.lit(seed), F.lit("place"), "doc_id"), F.greatest(F.size(lines), F.lit(1))).cast("int")
-    rows = docs.select("doc_id", F.get(lines, place).alias("line")).where("line is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
-    return [r["line"] for r in rows.collect()]
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    picked = docs.where(F.length(F.translate("text", "\n", "")) > 0).select("doc_id", order.alias("order")).orderBy("order", "doc_id").limit(max_rows).collect()
+    ids = docs.sparkSession.createDataFrame([(r["order"],) for r in picked], "order long").distinct()
+    rows = docs.select("doc_id", order.alias("order"), F.get(lines, place).alias("line")).join(F.broadcast(ids), "order", "left_semi")
+    return [r["line"] for r in rows.groupBy("order").agg(F.min("line").alias("line")).orderBy("order").collect() if r["line"] is not None]
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
