@@ -24,6 +24,8 @@ from hydrorank.sources.scratch import materialize
 SEED = 42
 #: Degrees that a centre may still move in the last round.
 SETTLED = 1e-11
+#: Rounds within Spark ML, which keeps the points in memory. Large tables need hundreds.
+FAST_ROUNDS = 5000
 
 
 def _nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]:
@@ -38,7 +40,7 @@ def _nearest_centre(centres: list[tuple[float, float]]) -> tuple[Column, Column]
 def geo_clusters(points: DataFrame, keys: list[str], k: int = GEO_CLUSTERS, max_rounds: int = 1000) -> DataFrame:
     """Converged k-means partition of located points on (lat, lon).
 
-    Spark ML's k-means|| gives the starting centres; Lloyd rounds then run as
+    Spark ML's k-means runs until its centres settle; Lloyd rounds then run as
     DataFrame aggregates until every centre is the mean of its members, so
     each point is also closest to its own centre. An emptied cluster restarts
     at the point farthest from its centre. Output per point: cluster,
@@ -54,7 +56,7 @@ def geo_clusters(points: DataFrame, keys: list[str], k: int = GEO_CLUSTERS, max_
                               F.lit(None).cast("double").alias("centre_lon"),
                               F.lit(None).cast("double").alias("distance"))
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(located)
-    model = KMeans(k=k, seed=SEED, maxIter=50, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=SEED, maxIter=FAST_ROUNDS, tol=SETTLED).fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         idx, _dist = _nearest_centre(centres)

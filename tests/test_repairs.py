@@ -80,3 +80,8 @@ def test_clusters_that_still_move_are_an_error(spark):
     assert geo_clusters(points, ["id"], k=3).count() == 40
     with pytest.raises(RuntimeError, match="still move"):
         geo_clusters(points, ["id"], k=3, max_rounds=0)
+
+
+def test_clusters_that_settle_slowly_need_few_rounds_over_the_table(spark):
+    line = spark.range(4000).select("id", (F.col("id") / 100).alias("lat"), F.lit(0.0).alias("lon"))
+    assert geo_clusters(line, ["id"], k=12, max_rounds=5).count() == 4000
