@@ -1,8 +1,7 @@
 """Drought score per town, kept current while weekly reservoir reports arrive.
 
-Which reservoirs a town could be linked to does not depend on the reports, so all pairs
-within the widest radius are stored once as an index. A batch then updates only the towns
-within reach of the reservoirs it reports on.
+A batch updates only the towns within reach of the reservoirs it reports on. Their links
+are found anew each time, as pairs of towns and reservoirs far outnumber both.
 """
 
 from __future__ import annotations
@@ -21,17 +20,15 @@ from hydrorank.streaming.jobs import read_stream, run_to_end
 from hydrorank.streaming.keyed import KeyedRows
 
 
-def _stress_batch(annual: KeyedRows, stress: KeyedRows, reach: DataFrame, radii_km: Sequence[float]) -> Callable[[DataFrame, int], None]:
+def _stress_batch(annual: KeyedRows, stress: KeyedRows, towns: DataFrame, reservoirs: DataFrame, radii_km: Sequence[float]) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = annual.write(batch, batch_id).select("reservoir").distinct()
-        pairs = reach.join(reach.join(changed, "reservoir", "left_semi").select("cpro", "cmun").distinct(), ["cpro", "cmun"], "left_semi")
+        risk = dr.risk_from_annual(annual.current(batch_id)).select("reservoir", "risk")
         # A reservoir counts for the radius as soon as the report names it, also without a readable level.
-        reported = pairs.join(dr.risk_from_annual(annual.current(batch_id, like=pairs)).select("reservoir", "risk"), "reservoir")
-        nearest = reported.groupBy("cpro", "cmun").agg(F.min("distance_km").alias("nearest"))
-        radius = F.array_min(F.filter(F.lit(sorted(map(float, radii_km))), lambda r: r >= F.col("nearest")))
-        linked = reported.join(nearest.withColumn("radius", radius), ["cpro", "cmun"]).where(F.col("distance_km") <= F.col("radius"))
-        distance = F.round("distance_km", 2)
-        stress.write(linked.groupBy("cpro", "cmun").agg(F.avg(F.when(distance > 0, F.col("risk") / distance)).alias("reservoir_stress")), batch_id)
+        reported = sp.with_zone(reservoirs.join(risk, "reservoir", "left_semi"))
+        touched = sp.near_any(towns, reported.join(changed, "reservoir", "left_semi"), max(radii_km))
+        links = sp.widening_radius_join(touched, reported, radii_km)
+        stress.write(dr.reservoir_stress(links, risk), batch_id)
 
     return handle
 
@@ -45,18 +42,17 @@ def stream_drought_scores(spark: SparkSession, source_dir: str, state_dir: str,
     on the first start and read from there afterwards. Every report row counts once, however late
     it is; neither the order of the rows nor the size of the batches changes the result.
     """
-    for name, build in (("towns", lambda: town_risk), ("reach", lambda: sp.pairs_within(town_risk, reservoirs, max(radii_km)))):
+    for name, table in (("towns", town_risk), ("reservoirs", reservoirs)):
         # A stopped write leaves no success mark and starts again.
         if not path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            build().write.mode("overwrite").parquet(f"{state_dir}/{name}")
+            table.write.mode("overwrite").parquet(f"{state_dir}/{name}")
     levels = dr.parse_reservoir_levels(read_stream(spark, source_dir, "reservoir_levels", files_per_batch), keep_names=True)
     fill = dr.reservoir_annual_fill(levels)
     annual = KeyedRows(spark, f"{state_dir}/annual", fill.schema, ["reservoir", "year"])
     stress = KeyedRows(spark, f"{state_dir}/stress", StructType.fromDDL("cpro long, cmun long, reservoir_stress double"), ["cpro", "cmun"])
-    reach = spark.read.parquet(f"{state_dir}/reach")
-    writer = fill.writeStream.outputMode("update").foreachBatch(_stress_batch(annual, stress, reach, radii_km))
+    stored, points = spark.read.parquet(f"{state_dir}/towns"), spark.read.parquet(f"{state_dir}/reservoirs")
+    writer = fill.writeStream.outputMode("update").foreachBatch(_stress_batch(annual, stress, stored, points, radii_km))
     run_to_end(writer, f"{state_dir}/checkpoint")
-    stored = spark.read.parquet(f"{state_dir}/towns")
     return stored.join(stress.current(), ["cpro", "cmun"], "left").select(
         "cpro", "cmun", "municipality", "station_risk", "reservoir_stress",
         dr.drought_score(F.col("station_risk"), F.col("reservoir_stress")).alias("drought_score"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hydrorank.operators import drought as dr
 from hydrorank.operators import quality as q
 from hydrorank.plans import drought, lookup, streams
-from hydrorank.sources.tables import Tables
+from hydrorank.sources.tables import SCHEMAS, Tables
 from hydrorank.streaming import jobs
 from hydrorank.streaming.drought import stream_drought_scores
 from hydrorank.streaming.keyed import KeyedRows
@@ -110,3 +113,15 @@ def test_keyed_rows_give_the_newest_row_after_gathering(spark):
         assert {(r["k"], r["part"]): r["v"] for r in table.current().collect()} == state
     asked = spark.createDataFrame([(5,), (5,), (99,)], "k int")
     assert sorted(r["v"] for r in table.current(like=asked).collect()) == [505, 505]
+
+
+def test_drought_stream_stores_no_pairs(spark):
+    source, state = _stage(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    near = spark.range(30).select("id", (40 + F.col("id") / 1000).alias("lat"), F.lit(-3.0).alias("lon"))
+    towns = near.select(F.lit(1).cast("long").alias("cpro"), F.col("id").alias("cmun"), F.lit("T").alias("municipality"), "lat", "lon", F.lit(1.0).alias("station_risk"))
+    reservoirs = near.select(F.col("id").cast("string").alias("reservoir"), "lat", "lon")
+    levels = [{"basin": "B", "reservoir": str(i), "reading_time": "01/02/2020 0:00:00", "capacity": "10", "stored": "5", "hydro": "x"} for i in range(30)]
+    pq.write_table(pa.Table.from_pylist(levels), f"{source}/reservoir_levels_0.parquet")
+    assert stream_drought_scores(spark, source, state, towns, reservoirs).where("reservoir_stress > 0").count() == 30
+    stored = [path for path in glob.glob(f"{state}/**/*.parquet", recursive=True) if os.path.isfile(path)]
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 4 * 30
