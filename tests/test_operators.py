@@ -267,3 +267,14 @@ def test_exact_quantiles_against_numpy(spark):
         assert got[g]["p95"] == pytest.approx(np.percentile(arr, 95))
     ranks = {r["value"]: r for r in value_ranks(df, "x", buckets=4).collect()}
     assert ranks[0.0]["n_below"] == 0 and ranks[16.0]["n_below"] + ranks[16.0]["n_equal"] == len(vals)
+
+
+def test_links_are_written_by_town_not_by_pair(spark, monkeypatch):
+    written = []
+    keep = sp.materialize
+    monkeypatch.setattr(sp, "materialize", lambda df, label: written.append(keep(df, label)) or written[-1])
+    near = spark.range(30).select("id", (40 + F.col("id") / 1000).alias("lat"), F.lit(-3.0).alias("lon"))
+    towns = near.select("lat", "lon", F.lit(1).alias("cpro"), F.col("id").alias("cmun"), F.lit("T").alias("municipality"))
+    reservoirs = sp.with_zone(near.withColumn("reservoir", F.col("id").cast("string")))
+    assert {r["n_reservoirs"] for r in sp.widening_radius_join(towns, reservoirs).collect()} == {30}
+    assert max(df.count() for df in written) == 30
