@@ -95,10 +95,15 @@ def latest_readings(lines: DataFrame) -> DataFrame:
     Also carries, per key, the first non-null region and province with the
     row_no they came from, so samples can pick theirs without a second pass
     over the lines. Lines with a NULL city or date are dropped.
+
+    Lines are dealt by sample, so that roll-ups by parameter and by sample need no further
+    shuffle. Few lines repeat a parameter, so combining them before the shuffle would not pay.
     """
     keyed = lines.where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
-    return keyed.groupBy("city", "sample_date", "parameter").agg(
+    used = keyed.select("city", "sample_date", "parameter", "value", "row_no", "region", "province")
+    return used.repartition("city", "sample_date").groupBy("city", "sample_date", "parameter").agg(
         F.max_by("value", "row_no").alias("value"),
+        F.max("row_no").alias("value_row"),
         F.min(F.when(F.col("region").isNotNull(), F.col("row_no"))).alias("region_row"),
         _first_not_null("region", "row_no").alias("region"),
         F.min(F.when(F.col("province").isNotNull(), F.col("row_no"))).alias("province_row"),
@@ -106,6 +111,18 @@ def latest_readings(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_latest(readings: DataFrame) -> DataFrame:
+    """One row per (city, sample_date, parameter) from the latest readings of several parts of a register."""
+    return readings.groupBy("city", "sample_date", "parameter").agg(
+        F.max_by("value", "value_row").alias("value"),
+        F.max("value_row").alias("value_row"),
+        F.min("region_row").alias("region_row"),
+        F.min_by("region", "region_row").alias("region"),
+        F.min("province_row").alias("province_row"),
+        F.min_by("province", "province_row").alias("province"),
+    )
+
+
 def assemble_samples(lines: DataFrame) -> DataFrame:
     """One row per (city, sample_date) with first region/province and a parameter -> value map."""
     latest = latest_readings(lines)
@@ -224,9 +241,9 @@ def quality_of_parts(lines: DataFrame, parts: Sequence[str]) -> DataFrame:
 def quality_table(raw: DataFrame) -> DataFrame:
     """Whole water-quality chain on long rows: register -> municipal quality with non-potability.
 
-    Every roll-up (parameter, sample, city) combines map-side before its own
-    shuffle, so a city with a large share of the register never reaches one
-    task as raw lines.
+    Lines are shuffled once, by sample, and samples are combined before the
+    shuffle by city, so a city with a large share of the register never
+    reaches one task as raw lines.
     """
     lines = read_quality_register(raw).where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
     latest = latest_readings(lines)

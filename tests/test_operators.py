@@ -278,3 +278,9 @@ def test_links_are_written_by_town_not_by_pair(spark, monkeypatch):
     reservoirs = sp.with_zone(near.withColumn("reservoir", F.col("id").cast("string")))
     assert {r["n_reservoirs"] for r in sp.widening_radius_join(towns, reservoirs).collect()} == {30}
     assert max(df.count() for df in written) == 30
+
+
+def test_readings_and_samples_share_one_shuffle(spark):
+    lines = spark.createDataFrame([], "row_no long, region string, province string, city string, sample_date date, parameter string, value double")
+    plan = q.summarize_latest(q.latest_readings(lines.repartition(3)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
