@@ -64,8 +64,8 @@ def stream_reservoir_risk(spark: SparkSession, source_dir: str, state_dir: str,
 def _quality_batch(readings: KeyedRows, cities: KeyedRows) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Read the stored rows back rather than recomputing the micro-batch.
-        changed = readings.write(batch, batch_id)
-        current = readings.current(batch_id, like=changed)
+        changed = readings.write(q.latest_readings(batch), batch_id)
+        current = readings.touched(changed, batch_id)
         cities.write(q.municipal_quality(q.summarize_latest(current)), batch_id)
     return handle
 
@@ -74,16 +74,17 @@ def stream_quality_register(spark: SparkSession, source_dir: str, state_dir: str
                             files_per_batch: int | None = None) -> DataFrame:
     """Run the register stream to the end of its input and return the municipal quality table.
 
-    The stream's state holds the latest reading per (city, day, parameter),
-    so a late line with a larger row_no still wins. Each micro-batch stores the
-    readings it changed, re-aggregates only the cities they belong to and
-    stores those cities' rows; the pH-relative score is applied on read.
+    Each micro-batch stores its latest reading per (city, day, parameter) with the
+    row_no, by which those of all batches are merged, so a late line with a larger
+    row_no still wins. It re-aggregates only the cities it holds and stores
+    their rows; the pH-relative score is applied on read.
     """
     raw = read_stream(spark, source_dir, "water_readings", files_per_batch)
-    latest = q.latest_readings(q.read_quality_register(raw))
-    readings = KeyedRows(spark, f"{state_dir}/readings", latest.schema, ["city", "sample_date", "parameter"])
+    lines = q.read_quality_register(raw)
+    latest = q.latest_readings(lines)
+    readings = KeyedRows(spark, f"{state_dir}/readings", latest.schema, ["city", "sample_date", "parameter"], merge=q.merge_latest)
     cities = KeyedRows(spark, f"{state_dir}/cities", q.municipal_quality(q.summarize_latest(latest)).schema, ["city"])
-    writer = latest.writeStream.outputMode("update").foreachBatch(_quality_batch(readings, cities))
+    writer = lines.writeStream.outputMode("append").foreachBatch(_quality_batch(readings, cities))
     run_to_end(writer, f"{state_dir}/checkpoint")
     return q.non_potability_score(cities.current()).orderBy(F.col("non_potability").desc(), F.col("city"))
 

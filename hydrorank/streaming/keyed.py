@@ -9,7 +9,7 @@ changes, however long the stream has been running.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,13 @@ from hydrorank.sources.tables import child_folders
 class KeyedRows:
     """Rows of which the newest one of each key counts, under one folder.
 
-    The schema is given, as a batch may hold no rows to tell it from.
+    The schema is given, as a batch may hold no rows to tell it from. With ``merge``, a function
+    from any rows to one row per key, all rows of a key count: a batch then holds only what it adds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int = 16, gather_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int = 16, gather_every: int = 20,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
+        self.merge = merge
         self.spark, self.path, self.schema, self.keys, self.buckets, self.gather_every = spark, path, schema, list(keys), buckets, gather_every
 
     def bucket(self):
@@ -42,6 +45,12 @@ class KeyedRows:
             self._write(self.current(batch_id), "gathered", batch_id)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/batch={batch_id}")
 
+    def touched(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """The current rows of every first key that occurs in ``changed``, the stored rows of batch ``batch_id``."""
+        if child_folders(self.spark, f"{self.path}/changes", "batch=")[0] == batch_id:
+            return changed  # There is nothing older to combine them with.
+        return self.current(batch_id, like=changed)
+
     def current(self, upto: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The newest row of every key after batch ``upto`` (all batches by default).
 
@@ -60,5 +69,9 @@ class KeyedRows:
             wanted = like.select(self.keys[0]).distinct()
             buckets = [r[0] for r in wanted.select(self.bucket()).distinct().collect()]
             entries = entries.where(F.col("bucket").isin(buckets)).join(wanted, self.keys[0], "left_semi")
+        if gathered < 0 and len(folders) == 1 or gathered >= 0 and not folders:
+            return entries.drop("batch", "bucket")  # One table has each key once.
+        if self.merge:
+            return self.merge(entries.drop("batch", "bucket"))
         newest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
         return entries.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch", "bucket")

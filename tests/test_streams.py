@@ -115,6 +115,16 @@ def test_keyed_rows_give_the_newest_row_after_gathering(spark):
     assert sorted(r["v"] for r in table.current(like=asked).collect()) == [505, 505]
 
 
+def test_quality_stream_merges_batches_without_state_in_memory(spark):
+    row = {name: "x" for name in SCHEMAS["water_readings"].names} | {"sample_date": "01/02/2020", "parameter": "Plomo"}
+    source, state = _stage(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, (row_no, value) in enumerate([(5, "1"), (9, "99"), (7, "2")]):
+        pq.write_table(pa.Table.from_pylist([row | {"row_no": row_no, "value": value}]), f"{source}/water_readings_{i}.parquet")
+    result = jobs.stream_quality_register(spark, source, state, files_per_batch=1).first()
+    assert (result["samples"], result["n_ok"], result["n_fail"]) == (1, 0, 1)
+    assert not os.path.exists(f"{state}/checkpoint/state")
+
+
 def test_drought_stream_stores_no_pairs(spark):
     source, state = _stage(), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     near = spark.range(30).select("id", (40 + F.col("id") / 1000).alias("lat"), F.lit(-3.0).alias("lon"))
