@@ -61,7 +61,8 @@ def ingest_register(raw: DataFrame, table_path: str, quarantine_path: str,
                   .join(typed.select("row_block").distinct(), "row_block", "left_semi")
                   .join(typed.select("row_no"), "row_no", "left_anti"))
         typed = materialize(typed.unionByName(stored), "register_blocks")
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing gives each task a limited part of a block, so it never sorts lines of many blocks.
+    (typed.hint("rebalance", "row_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("row_block").parquet(table_path))
     flagged = spark.read.parquet(table_path).where(F.col("bad_city") | F.col("bad_date") | F.col("bad_value"))
     write_parquet(flagged, quarantine_path)

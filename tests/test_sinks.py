@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from hydrorank.plans import lookup, quality, ranking
 from hydrorank.plans.quality import ingest_register
-from hydrorank.sources.tables import Tables
+from hydrorank.sources.tables import SCHEMAS, Tables
 
 
 def test_register_ingest_in_pieces_and_again_keeps_each_line_once(spark, sf001):
@@ -84,3 +86,9 @@ def test_model_inputs_report_every_absent_input_at_once(spark, sf001):
     rows = {r["input"]: r for r in check_model_inputs(spark, present).collect()}
     assert rows["census_sections"]["present"] and rows["census_sections"]["missing_columns"] == []
     assert rows["regions"]["rows"] == Tables(spark, sf001).regions.count()
+
+
+def test_each_block_of_the_register_is_written_by_one_task(spark, tmp_path):
+    raw = spark.range(4000).select(F.col("id").alias("row_no"), *(F.lit("1").alias(c) for c in SCHEMAS["water_readings"].names[1:]))
+    ingest_register(raw.repartition(6), str(tmp_path / "lines"), str(tmp_path / "quarantine"), block_rows=1000)
+    assert [len(list(block.glob("*.parquet"))) for block in (tmp_path / "lines").glob("row_block=*")] == [1] * 4
