@@ -27,7 +27,7 @@ def _stress_batch(annual: KeyedRows, stress: KeyedRows, towns: DataFrame, reserv
         # A reservoir counts for the radius as soon as the report names it, also without a readable level.
         reported = sp.with_zone(reservoirs.join(risk, "reservoir", "left_semi"))
         touched = sp.near_any(towns, reported.join(changed, "reservoir", "left_semi"), max(radii_km))
-        links = sp.widening_radius_join(touched, reported, radii_km)
+        links = sp.widening_radius_join(touched, reported, radii_km, by_pair=True)
         stress.write(dr.reservoir_stress(links, risk), batch_id)
 
     return handle

@@ -284,3 +284,17 @@ def test_readings_and_samples_share_one_shuffle(spark):
     lines = spark.createDataFrame([], "row_no long, region string, province string, city string, sample_date date, parameter string, value double")
     plan = q.summarize_latest(q.latest_readings(lines.repartition(3)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_links_by_pair_are_the_same_links_and_are_not_written(spark, monkeypatch):
+    written = []
+    keep = sp.materialize
+    monkeypatch.setattr(sp, "materialize", lambda df, label: written.append(keep(df, label)) or written[-1])
+    place = spark.range(40).select("id", (40 + F.col("id") / 10).alias("lat"), F.lit(-3.0).alias("lon"))
+    towns = place.select("lat", "lon", F.lit(1).alias("cpro"), F.col("id").alias("cmun"), F.lit("T").alias("municipality"))
+    reservoirs = sp.with_zone(place.where("id < 9").withColumn("reservoir", F.col("id").cast("string")))
+    by_town = sp.widening_radius_join(towns, reservoirs)
+    want = {(r["cmun"], r["radius_km"], x["reservoir"], x["distance_km"]) for r in by_town.collect() for x in r["reservoirs"] or [{"reservoir": None, "distance_km": None}]}
+    pairs = sp.widening_radius_join(towns, reservoirs, by_pair=True).collect()
+    assert {(r["cmun"], r["radius_km"], r["reservoir"], r["distance_km"]) for r in pairs} == want and len(pairs) == len(want)
+    assert all(not kind.startswith("array") and name != "reservoir" for df in written for name, kind in df.dtypes)
