@@ -225,31 +225,37 @@ def non_potability_score(towns: DataFrame, weights=NON_POTABILITY_WEIGHTS, citie
             .drop("_pmax", "_pmin"))
 
 
-def quality_of_parts(lines: DataFrame, parts: Sequence[str]) -> DataFrame:
+def quality_of_parts(lines: DataFrame, parts: Sequence[str], count_lines: bool = True) -> DataFrame:
     """Water quality of parts of cities: lines, samples, means and counts per city and the columns ``parts``.
 
     ``lines`` has a city and a date in every row. Within a part, lines of one date form a
     sample, and the last line of a repeated parameter counts. Null parts form rows of their own.
+    Counting lines takes another pass over them; without ``count_lines`` there is no column ``lines``.
     """
     # The samples' functions go by the city, so each part is a city of its own to them.
     of_parts = lines.withColumn("city", F.struct("city", *parts))
     quality = municipal_quality(summarize_latest(latest_readings(of_parts)))
+    columns = ("samples", "ph_mean", "hardness_mean", "n_ok", "n_fail")
+    if not count_lines:
+        return quality.select("city.*", *columns)
     counts = of_parts.groupBy("city").agg(F.count(F.lit(1)).alias("lines"))
-    return quality.join(counts, "city").select("city.*", "lines", "samples", "ph_mean", "hardness_mean", "n_ok", "n_fail")
+    return quality.join(counts, "city").select("city.*", "lines", *columns)
 
 
-def quality_table(raw: DataFrame) -> DataFrame:
+def quality_table(raw: DataFrame, places: bool = True) -> DataFrame:
     """Whole water-quality chain on long rows: register -> municipal quality with non-potability.
 
     Lines are shuffled once, by sample, and samples are combined before the
     shuffle by city, so a city with a large share of the register never
-    reaches one task as raw lines.
+    reaches one task as raw lines. Without ``places`` there is no region and province;
+    Spark then need not carry these texts along and sums up numbers without sorting the lines.
     """
     lines = read_quality_register(raw).where(F.col("city").isNotNull() & F.col("sample_date").isNotNull())
     latest = latest_readings(lines)
     # One row per city: written once, so the global pH extremes and the
     # scores read it back instead of replaying the whole register.
-    return non_potability_score(materialize(municipal_quality(summarize_latest(latest)), "municipal-quality"))
+    quality = municipal_quality(summarize_latest(latest))
+    return non_potability_score(materialize(quality if places else quality.drop("region", "province"), "municipal-quality"))
 
 
 def decode_sample_text(df: DataFrame, text: str = "readings_text") -> DataFrame:

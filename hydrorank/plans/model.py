@@ -64,7 +64,7 @@ def register_potability(t: Tables) -> DataFrame:
     Register cities are keyed by cleaned name only; a name shared by several
     towns cannot be attributed and is left out.
     """
-    quality = materialize(q.quality_table(t.water_readings).select("city", "non_potability"), "register-quality")
+    quality = materialize(q.quality_table(t.water_readings, places=False).select("city", "non_potability"), "register-quality")
     named = towns(t.municipalities).select(*KEYS, clean_city(F.col("municipality")).alias("city"))
     unique = named.groupBy("city").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1).select("city")
     return named.join(unique, "city", "left_semi").join(quality, "city").select(*KEYS, "non_potability")

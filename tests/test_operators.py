@@ -298,3 +298,14 @@ def test_links_by_pair_are_the_same_links_and_are_not_written(spark, monkeypatch
     pairs = sp.widening_radius_join(towns, reservoirs, by_pair=True).collect()
     assert {(r["cmun"], r["radius_km"], r["reservoir"], r["distance_km"]) for r in pairs} == want and len(pairs) == len(want)
     assert all(not kind.startswith("array") and name != "reservoir" for df in written for name, kind in df.dtypes)
+
+
+def test_quality_without_places_sorts_no_lines(spark, sf001, monkeypatch):
+    plans = []
+    keep = q.materialize
+    monkeypatch.setattr(q, "materialize", lambda df, label: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, label))
+    raw = spark.read.parquet(f"{sf001}/water_readings.parquet").where("row_no < 3000")
+    scores = q.quality_table(raw, places=False)
+    assert {tuple(r) for r in scores.select("city", "samples", "n_fail").collect()} == {
+        tuple(r) for r in q.quality_table(raw).select("city", "samples", "n_fail").collect()}
+    assert "SortAggregate" not in plans[0] and not {"region", "province"} & set(scores.columns)
