@@ -92,7 +92,7 @@ def municipal_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def non_potability_score_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.quality_table(Tables(spark, tables_dir).water_readings).select(
+    return q.quality_table(Tables(spark, tables_dir).water_readings, places=False).select(
         "city", "hardness_mean", "ph_mean", "n_ok", "n_fail", "non_potability")
 
 
@@ -191,10 +191,13 @@ def namesake_quality_split_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def quality_by_network_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each distribution network of a city beside that of the whole city."""
-    lines = _dated_lines(Tables(spark, tables_dir), ("network",))
-    cities = materialize(q.municipal_quality(q.summarize_latest(q.latest_readings(lines))), "municipal-quality")
-    scored = q.non_potability_score(q.quality_of_parts(lines, ["network"]), cities=cities, cap_ph=True)
+    # Cities and networks both read the lines, and parsing them costs more than writing them once.
+    lines = materialize(_dated_lines(Tables(spark, tables_dir), ("network",)), "dated-lines")
+    cities = materialize(q.municipal_quality(q.summarize_latest(q.latest_readings(lines))).drop("region", "province"), "municipal-quality")
+    # Scores and the number of networks both read the parts, which are few.
+    parts = materialize(q.quality_of_parts(lines, ["network"], count_lines=False), "network-quality")
+    scored = q.non_potability_score(parts, cities=cities, cap_ph=True)
     whole = q.non_potability_score(cities).select("city", F.col("non_potability").alias("city_non_potability"))
-    networks = scored.groupBy("city").agg(F.count(F.lit(1)).alias("networks"))
+    networks = parts.groupBy("city").agg(F.count(F.lit(1)).alias("networks"))
     return (scored.join(whole, "city").join(networks, "city")
             .select("city", "network", "samples", "ph_mean", "hardness_mean", "n_ok", "n_fail", "non_potability", "city_non_potability", "networks"))

@@ -11,7 +11,7 @@ from hydrorank.functions.text import parse_day_first_date, parse_day_first_times
 from hydrorank.operators.impute import geo_clusters
 from hydrorank.operators.quality import decode_sample_text
 from hydrorank.plans import ranking
-from hydrorank.plans.quality import ingest_register
+from hydrorank.plans.quality import ingest_register, quality_by_network_query
 from hydrorank.sources.snapshots import reuse_or_build
 from hydrorank.streaming.jobs import read_stream
 
@@ -85,3 +85,9 @@ def test_clusters_that_still_move_are_an_error(spark):
 def test_clusters_that_settle_slowly_need_few_rounds_over_the_table(spark):
     line = spark.range(4000).select("id", (F.col("id") / 100).alias("lat"), F.lit(0.0).alias("lon"))
     assert geo_clusters(line, ["id"], k=12, max_rounds=5).count() == 4000
+
+
+def test_network_quality_reads_the_register_once(spark, sf001):
+    report = quality_by_network_query(spark, sf001)
+    assert report.count() > 0
+    assert not [path for path in report.inputFiles() if "water_readings" in path]
