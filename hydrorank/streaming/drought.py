@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from hydrorank.functions.constants import RESERVOIR_RADII_KM
 from hydrorank.operators import drought as dr
 from hydrorank.operators import spatial as sp
+from hydrorank.sources.scratch import materialize
 from hydrorank.sources.tables import path_exists
 from hydrorank.streaming.jobs import read_stream, run_to_end
 from hydrorank.streaming.keyed import KeyedRows
@@ -25,7 +26,7 @@ def _stress_batch(annual: KeyedRows, stress: KeyedRows, towns: DataFrame, reserv
         changed = annual.write(batch, batch_id).select("reservoir").distinct()
         risk = dr.risk_from_annual(annual.current(batch_id)).select("reservoir", "risk")
         # A reservoir counts for the radius as soon as the report names it, also without a readable level.
-        reported = sp.with_zone(reservoirs.join(risk, "reservoir", "left_semi"))
+        reported = materialize(sp.with_zone(reservoirs.join(risk, "reservoir", "left_semi")), "reported")
         touched = sp.near_any(towns, reported.join(changed, "reservoir", "left_semi"), max(radii_km))
         links = sp.widening_radius_join(touched, reported, radii_km, by_pair=True)
         stress.write(dr.reservoir_stress(links, risk), batch_id)

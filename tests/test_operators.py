@@ -309,3 +309,12 @@ def test_quality_without_places_sorts_no_lines(spark, sf001, monkeypatch):
     assert {tuple(r) for r in scores.select("city", "samples", "n_fail").collect()} == {
         tuple(r) for r in q.quality_table(raw).select("city", "samples", "n_fail").collect()}
     assert "SortAggregate" not in plans[0] and not {"region", "province"} & set(scores.columns)
+
+
+def test_pairs_of_one_crowded_cell_are_formed_in_several_tasks(spark):
+    near = spark.range(200).select("id", (40.01 + F.col("id") / 100_000).alias("lat"), F.lit(-3.01).alias("lon"))
+    towns = near.select("lat", "lon", F.lit(1).alias("cpro"), F.col("id").alias("cmun"), F.lit("T").alias("municipality"))
+    reservoirs = sp.with_zone(near.withColumn("reservoir", F.col("id").cast("string")))
+    pairs = sp.widening_radius_join(towns, reservoirs, by_pair=True)
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 * 200 and max(r["count"] for r in tasks) < 200 * 200 / 2
