@@ -15,6 +15,7 @@ from hydrorank.operators import drought as dr
 from hydrorank.operators import quality as q
 from hydrorank.operators import scoring as sc
 from hydrorank.operators import spatial as sp
+from hydrorank.operators import stats
 from hydrorank.operators.stats import exact_quantiles, value_ranks
 
 
@@ -318,3 +319,10 @@ def test_pairs_of_one_crowded_cell_are_formed_in_several_tasks(spark):
     pairs = sp.widening_radius_join(towns, reservoirs, by_pair=True)
     tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 200 * 200 and max(r["count"] for r in tasks) < 200 * 200 / 2
+
+
+def test_values_are_placed_among_any_number_of_split_points(spark):
+    for n in (0, 1, 15, 16, 17, 32, 255):
+        splits = F.array(*(F.lit(float(i)) for i in range(n))) if n else F.array().cast("array<double>")
+        values = spark.range(2 * n + 3).select((F.col("id") / 2 - 0.5).alias("x")).select("x", stats._in_runs(splits).alias("s"))
+        assert all(r["b"] == sum(i < r["x"] for i in range(n)) for r in values.select("x", stats._bucket_of(F.col("x"), F.col("s")).alias("b")).collect())
