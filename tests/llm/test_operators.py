@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -13,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from hydrorank.llm import bit_slices, byte_pairs, licences, neighbours, packing, pseudonyms, repeats, sharding, similarity, toxicity
-from hydrorank.llm.words import text_word_hashes
+from hydrorank.llm.words import mix, text_word_hashes
 
 BASE = [f"word{i}" for i in range(60)]
 PASSAGE = " ".join(f"shared{i}" for i in range(20))
@@ -242,3 +243,15 @@ def test_long_words_go_on_in_further_queries(monkeypatch):
     whole = byte_pairs.BytePairs(ranks).encode(texts)
     monkeypatch.setattr(byte_pairs, "GATHERED", 600)
     assert byte_pairs.BytePairs(ranks).encode(texts) == whole
+
+
+def test_hashing_overlapping_passages_takes_little_memory():
+    words = mix(np.arange(100_000))
+    first = np.arange(0, 99_000)
+    end = first + 13 + first % 50
+    tracemalloc.start()
+    hashes = repeats.passage_hashes(words, first, end)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    assert [int(h) for h in hashes[[0, 7, 98_999]]] == [int(repeats.passage_hashes(words, first[i : i + 1], end[i : i + 1])[0]) for i in (0, 7, 98_999)]
