@@ -20,6 +20,8 @@ PROBES = 64
 SEED = 42
 #: Scores computed at a time in a task.
 BLOCK = 1 << 21
+#: Most weightings in a group of similar ones, which are ruled out together for a section.
+GROUP = 160
 
 
 def ordered_weights(n_drivers: int, draws: int, seed: int = SEED) -> np.ndarray:
@@ -36,11 +38,38 @@ def scores(drivers: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total
 
 
-def best_under(sections: DataFrame, drivers: Sequence[str], weights: np.ndarray, n: int, bar: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+def similar_weights(weights: np.ndarray) -> list[np.ndarray]:
+    """Numbers of the weightings in groups of at most GROUP similar ones, by halving along the widest driver."""
+    groups, done = [np.arange(len(weights))], []
+    while groups:
+        group = groups.pop()
+        if len(group) <= GROUP:
+            done.append(group)
+            continue
+        own = weights[group]
+        order = group[np.argsort(own[:, np.argmax(np.ptp(own, axis=0))], kind="stable")]
+        groups += [order[: len(order) // 2], order[len(order) // 2 :]]
+    return done
+
+
+def may_reach(drivers: np.ndarray, weights: np.ndarray, levels: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Sections that may score ``levels`` under one of some similar weightings; all that do are among them.
+
+    Sections are compared with one, ``like``, that scores about as much: what another scores more
+    under any of the weightings is at most what it does in their middle, plus their spread.
+    """
+    low, high = weights.min(axis=0), weights.max(axis=0)
+    more = drivers - like
+    most = more @ ((low + high) / 2) + np.abs(more) @ ((high - low) / 2)
+    return most >= (levels - weights @ like).min() - 1e-9 * (1 + np.abs(levels).max())
+
+
+def best_under(sections: DataFrame, drivers: Sequence[str], weights: np.ndarray, n: int, bar: tuple[np.ndarray, np.ndarray, list[tuple[slice, np.ndarray]]] | None = None) -> DataFrame:
     """The ``n`` best sections under each weighting: (draw, section_id), ties to the smaller id.
 
     ``bar`` holds, for each weighting, score and id of a section that at least n - 1 others
-    precede or equal; whatever comes after it is left out before the shuffle.
+    precede or equal; whatever comes after it is left out before the shuffle. Its third part
+    lists runs of similar weightings, each with the drivers of a section near the bar there.
     """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,23 +78,27 @@ def best_under(sections: DataFrame, drivers: Sequence[str], weights: np.ndarray,
             ids = np.array(batch["section_id"].to_pylist(), object)
             values = np.column_stack([batch[d].to_numpy(zero_copy_only=False) for d in drivers])
             step = max(1, BLOCK // max(1, len(ids)))
-            for start in range(0, len(weights), step):
-                part = slice(start, start + step)
-                found = scores(values, weights[part])
+            runs = [(slice(at, at + step), None) for at in range(0, len(weights), step)] if bar is None else bar[2]
+            for part, like in runs:
                 if bar is None:
+                    found, own = scores(values, weights[part]), ids
                     draw, row = np.nonzero(np.ones(found.T.shape, bool))
                 else:
+                    able = np.flatnonzero(may_reach(values, weights[part], bar[0][part], like))
+                    if not len(able):
+                        continue
+                    found, own = scores(values[able], weights[part]), ids[able]
                     draw, row = np.nonzero((found >= bar[0][part]).T)
                     level = found[row, draw]
                     fits = level > bar[0][part][draw]
-                    fits[~fits] = ids[row[~fits]] <= bar[1][part][draw[~fits]]
+                    fits[~fits] = own[row[~fits]] <= bar[1][part][draw[~fits]]
                     draw, row = draw[fits], row[fits]
                 # Rows are in the order of their ids, so a stable sort settles ties.
                 order = np.lexsort((row, -found[row, draw], draw))
                 draw, row = draw[order], row[order]
                 place = np.arange(len(draw)) - np.searchsorted(draw, draw)
                 draw, row = draw[place < n], row[place < n]
-                yield pa.RecordBatch.from_pydict({"draw": pa.array(draw + start, pa.int32()), "section_id": pa.array(ids[row], pa.string()), "level": pa.array(found[row, draw], pa.float64())})
+                yield pa.RecordBatch.from_pydict({"draw": pa.array(draw + part.start, pa.int32()), "section_id": pa.array(own[row], pa.string()), "level": pa.array(found[row, draw], pa.float64())})
 
     found = sections.select("section_id", *drivers).mapInArrow(candidates, "draw int, section_id string, level double")
     order = Window.partitionBy("draw").orderBy(F.col("level").desc(), "section_id")
@@ -82,9 +115,10 @@ def written_rank(scored: DataFrame) -> DataFrame:
 def shortlist_stability(ranking: DataFrame, weights: Sequence[tuple[str, float]] = SCORE_WEIGHTS, n: int = TOP_N, draws: int = DRAWS) -> DataFrame:
     """Probability (``share``) of each scored section to be among the ``n`` best under random weights that keep the given order.
 
-    All sections are scored under every one of ``draws`` weightings. The best under the first
+    All sections are judged under every one of ``draws`` weightings. The best under the first
     few weightings, at most n * PROBES sections, are fetched; the n-th best of them is a bar that
-    a section must reach under the other weightings. So hardly more than n rows per weighting are
+    a section must reach under the other weightings. Most sections are far below it for whole
+    groups of similar weightings, and only the others are scored one by one. So hardly more than n rows per weighting are
     shuffled, however many sections there are. The shares add up to n.
     """
     drivers = [name for name, _ in sorted(weights, key=lambda w: -w[1])]
@@ -94,11 +128,14 @@ def shortlist_stability(ranking: DataFrame, weights: Sequence[tuple[str, float]]
     bar = None
     if len(strong) >= n:
         ids, values = np.array([r["section_id"] for r in strong], object), np.array([[r[d] for d in drivers] for r in strong])
-        levels, last = np.empty(draws), np.empty(draws, object)
+        groups = similar_weights(drawn)
+        drawn = drawn[np.concatenate(groups)]
+        levels, last, nths = np.empty(draws), np.empty(draws, object), np.empty(draws, int)
         for start in range(0, draws, 1000):
             found = scores(values, drawn[start : start + 1000])
             nth = np.argsort(-found, axis=0, kind="stable")[n - 1]
-            levels[start : start + 1000], last[start : start + 1000] = found[nth, np.arange(len(nth))], ids[nth]
-        bar = levels, last
+            levels[start : start + 1000], last[start : start + 1000], nths[start : start + 1000] = found[nth, np.arange(len(nth))], ids[nth], nth
+        ends = np.cumsum([len(g) for g in groups]).tolist()
+        bar = levels, last, [(slice(a, b), values[nths[(a + b) // 2]]) for a, b in zip([0, *ends], ends)]
     chosen = best_under(scored, drivers, drawn, n, bar).groupBy("section_id").agg((F.count(F.lit(1)) / draws).alias("share"))
     return written_rank(scored).join(chosen, "section_id", "left").select("section_id", "rank", F.coalesce("share", F.lit(0.0)).alias("share"))

@@ -48,3 +48,17 @@ def test_few_sections_are_always_among_the_best(spark):
     rows = [(str(i), 0.5, i / 9, 0.5, 0.5) for i in range(5)]
     assert {r["share"] for r in stability.shortlist_stability(sections(spark, rows), WEIGHTS, 5, DRAWS).collect()} == {1.0}
     assert stability.shortlist_stability(sections(spark, []), WEIGHTS, 5, DRAWS).count() == 0
+
+
+def test_no_section_that_reaches_the_bar_is_ruled_out_and_most_others_are():
+    drawn, values = stability.ordered_weights(6, 5000), np.random.default_rng(4).random((3000, 6))
+    groups = stability.similar_weights(drawn)
+    assert sorted(np.concatenate(groups)) == list(range(5000)) and max(map(len, groups)) <= stability.GROUP
+    kept = 0
+    for group in groups:
+        found = stability.scores(values, drawn[group])
+        levels = np.sort(found, axis=0)[-20]
+        may = stability.may_reach(values, drawn[group], levels, values[np.argsort(found[:, 0])[-20]])
+        assert may[(found >= levels).any(axis=1)].all()
+        kept += may.mean() / len(groups)
+    assert kept < 0.3
