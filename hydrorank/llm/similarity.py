@@ -41,6 +41,10 @@ ENOUGH, ENOUGH_FROM = 6, 16
 HUBS, HUB_ROUNDS = 6, 1
 #: Bits of the map that tells very different sets apart before their texts are fetched.
 MAP_BITS = 1024
+#: Bits of the parities that do so before two sets are even paired.
+PARITY_BITS = 128
+#: Keys that one task compares, and sets whose keys are sent together.
+BUCKET_KEYS, SENT_SETS = 1 << 18, 1000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +96,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per document: size and fingerprint (``h1``, ``h2``) of its set, its rarest shingles in a fixed order, the length of their lists, and a bit map of all its shingles."""
+    """Per document: size and fingerprint (``h1``, ``h2``) of its set, its rarest shingles in a fixed order, the length of their lists, and a bit map and parities of all its shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +112,15 @@ def signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     load = int(np.maximum(count[first], chance).sum()) - int(chance) * len(first)
                     bits = np.zeros(MAP_BITS, bool)
                     bits[(hashes >> np.uint64(32)).astype(np.int64) % MAP_BITS] = True
-                    rows.append((n, int(hashes.sum(dtype=np.uint64).view(np.int64)), int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), load, np.packbits(bits).view(np.int64), hashes[first].view(np.int64)))
-                n, h1, h2, load, bits, rare = zip(*rows)
+                    odd = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    rows.append((n, int(hashes.sum(dtype=np.uint64).view(np.int64)), int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), load, *np.packbits(odd.astype(bool)).view(np.int64).tolist(), np.packbits(bits).view(np.int64), hashes[first].view(np.int64)))
+                n, h1, h2, load, odd1, odd2, bits, rare = zip(*rows)
                 bits = pa.FixedSizeListArray.from_arrays(np.concatenate(bits), MAP_BITS // 64).cast(pa.list_(pa.int64()))
                 rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32), np.concatenate(rare))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x, pa.int64()) for x in (n, h1, h2, load)), bits, rare],
-                                                 names=["doc_id", "n", "h1", "h2", "load", "bits", "rare"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x, pa.int64()) for x in (n, h1, h2, load, odd1, odd2)), bits, rare],
+                                                 names=["doc_id", "n", "h1", "h2", "load", "odd1", "odd2", "bits", "rare"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, h1 long, h2 long, load long, bits array<long>, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, h1 long, h2 long, load long, odd1 long, odd2 long, bits array<long>, rare array<long>")
 
 
 def small_boundary(sets: DataFrame) -> int:
@@ -135,31 +140,77 @@ def small_boundary(sets: DataFrame) -> int:
     return min(range(MOST_SMALL + 1), key=cost)
 
 
-def join_keys(sets: DataFrame, boundary: int) -> DataFrame:
-    """The keys under which each set looks for others: (key, doc_id, n, place).
+def own_keys(n: int, rare: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set of size ``n`` looks for others, and their places.
 
-    ``place`` is how many of the set's shingles are rarer than the key; -1 for pairs of shingles.
+    A place is how many of the set's shingles are rarer than the key; -1 for pairs of shingles.
     """
+    keys, places = [rare[:0]], [np.zeros(0, np.int64)]
+    if n <= boundary:
+        a, b = np.triu_indices(len(rare), 1)
+        keys.append(mix(mix(rare[a]) + rare[b]))
+        places.append(np.full(len(a), -1))
+    if 100 * n > SIMILAR * boundary:
+        keys.append(rare[:-1] if n <= ENOUGH_FROM else rare)
+        places.append(np.arange(len(keys[-1])))
+    return np.concatenate(keys), np.concatenate(places)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def packed(columns: np.ndarray) -> bytes:
+    """Rows of 64-bit integers with their bytes ordered by significance, so that the many zeros compress away."""
+    return np.ascontiguousarray(columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)).tobytes()
+
+
+def unpacked(data: pa.Scalar, n_columns: int) -> np.ndarray:
+    """What ``packed`` was given."""
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(n_columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def shared_keys(sets: DataFrame, boundary: int, n_keys: int) -> DataFrame:
+    """The keys that several sets have: (key, doc_id, n, place). ``n_keys`` is about how many keys all have.
+
+    Most keys belong to one set only, so all are sent just once, packed, to the task that
+    finds the shared ones. Sets that are sent together and have a key in common know that it
+    is shared; only one of them goes there, so a key of very many sets does not pile up.
+    """
+    sets = sets.where("n > 2").select("doc_id", "n", "rare")  # Sets of one or two shingles are only similar to equal ones.
+    n_buckets = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_keys // BUCKET_KEYS))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, places, size = [], [], []
-            for n, rare in zip(batch["n"].to_pylist(), batch["rare"]):
-                rare, own = rare.values.to_numpy().view(np.uint64), []
-                if n <= boundary:
-                    a, b = np.triu_indices(len(rare), 1)
-                    own.append(mix(mix(rare[a]) + rare[b]))
-                if 100 * n > SIMILAR * boundary:
-                    own.append(rare[:-1] if n <= ENOUGH_FROM else rare)
-                found += own
-                places += [np.full(len(own[0]), -1) if n <= boundary and k == 0 else np.arange(len(x)) for k, x in enumerate(own)]
-                size.append(sum(map(len, own)))
-            at = np.repeat(np.arange(len(size)), size)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)), batch["doc_id"].take(pa.array(at)), batch["n"].take(pa.array(at)), pa.array(np.concatenate([np.zeros(0, np.int64), *places]), pa.int64())],
-                                             names=["key", "doc_id", "n", "place"])
-
-    # Sets of one or two shingles are only similar to equal ones.
-    return sets.where("n > 2").select("doc_id", "n", "rare").mapInArrow(keys, "key long, doc_id long, n long, place long")
+            for part in (batch.slice(at, SENT_SETS) for at in range(0, batch.num_rows, SENT_SETS)):
+                sizes = part["n"].to_numpy()
+                own = [own_keys(n, rare.values.to_numpy().view(np.uint64), boundary) for n, rare in zip(sizes.tolist(), part["rare"])]
+                at = np.repeat(np.arange(len(own)), [len(keys) for keys, _ in own])
+                key, place = (np.concatenate(x) for x in zip(*own))
+                order = np.argsort(key, kind="stable")
+                key, place, at = key[order], place[order], at[order]
+                first = np.ones(len(key), bool)
+                first[1:] = key[1:] != key[:-1]
+                alone = first & np.append(first[1:], True)
+                doc = part["doc_id"].to_numpy()[at]
+                bucket = np.where(first, key, mix(doc)) % np.uint64(n_buckets)
+                # 1: known from this set only; 2: shared.
+                rows = np.stack([key.view(np.int64), doc, sizes[at], place, np.where(alone, 1, 2)])
+                order = np.argsort(bucket, kind="stable")
+                rows, bucket = rows[:, order], bucket[order]
+                edge = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+                found = [packed(np.ascontiguousarray(rows[:, a:b])) for a, b in zip(edge.tolist(), [*edge[1:].tolist(), len(bucket)])]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[edge].astype(np.int32)), pa.array(found, pa.binary())], names=["bucket", "found"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [unpacked(x, 5) for batch in batches for x in batch["found"]]
+        if not found:
+            return
+        rows = np.concatenate(found, 1)
+        rows = rows[:, np.argsort(rows[0], kind="stable")]
+        start = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+        shared = np.repeat(np.add.reduceat(rows[4], start) > 1, np.diff(np.append(start, rows.shape[1])))
+        whole = pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:4, shared]], names=["key", "doc_id", "n", "place"])
+        yield from (whole.slice(at, 20_000) for at in range(0, whole.num_rows, 20_000))
+
+    return sets.mapInArrow(send, "bucket int, found binary").repartition(n_buckets, "bucket").mapInArrow(meet, "key long, doc_id long, n long, place long")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -175,10 +226,24 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The whole sets of all documents in some pairs."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return materialize(full_sets(docs.join(asked, "doc_id", "left_semi")), "sets")
+def with_ids(docs: DataFrame, ids: DataFrame, n_bits: int) -> DataFrame:
+    """Documents whose ``doc_id`` is among ``ids``, and a few others, without a shuffle of their texts.
+
+    Hashes of the ids are kept as a bit map, which goes to every task; with a bit or more per
+    document it stays small beside the texts.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(n_bits)) + 1
+    block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = ids.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    asked = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    return docs.withColumn("_block", block).join(F.broadcast(maps), "_block").where(asked).select(*docs.columns)
+
+
+def sets_of(docs: DataFrame, pairs: DataFrame, n_docs: int) -> DataFrame:
+    """The whole sets of all documents in some pairs, and of a few others."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return materialize(full_sets(with_ids(docs, asked, 8 * n_docs + 1)), "sets")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -207,13 +272,16 @@ def pairs_left(apart: DataFrame) -> DataFrame:
     All shingles have one order, the rarest first. What two similar sets share cannot begin
     late in either of them, or too little would be left to share. So a key only brings
     together sets that have it early enough for their two sizes; in a large group whose
-    members share much but not enough, hardly any do.
+    members share much but not enough, hardly any do. Each parity in which two sets differ
+    stands for at least one shingle that only one of them has, which rules out most of the rest.
     """
-    a = apart.select("key", F.col("doc_id").alias("a"), "n", "place", "component")
-    b = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("component").alias("other"))
+    a = apart.select("key", F.col("doc_id").alias("a"), "n", "place", "component", "odd1", "odd2")
+    b = apart.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("there"), F.col("component").alias("other"), F.col("odd1").alias("other1"), F.col("odd2").alias("other2"))
     sizes = 100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")
     early = (F.col("place") <= F.col("n") - overlap_needed()) & (F.col("there") <= F.col("m") - overlap_needed())
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & sizes & early).select("a", "b", "n", "m").distinct()
+    differ = F.bit_count(F.col("odd1").bitwiseXOR(F.col("other1"))) + F.bit_count(F.col("odd2").bitwiseXOR(F.col("other2")))
+    close = differ <= F.col("n") + F.col("m") - 2 * overlap_needed()
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & sizes & early & close).select("a", "b", "n", "m").distinct()
 
 
 def maps_agree(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -239,9 +307,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Equal sets are one: the smallest document stands for all.
     first = signed.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     alone = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = join_keys(alone, small_boundary(signed))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
-    lists = materialize(keys.join(shared, "key"), "lists")
+    n_docs, n_keys = signed.agg(F.count("*"), F.coalesce(F.sum(F.size("rare")), F.lit(0))).first()
+    lists = materialize(shared_keys(alone, small_boundary(signed), n_keys), "lists")
     apart = lists.withColumn("component", F.col("doc_id"))
     links = tried = None
     for turn in range(HUB_ROUNDS):
@@ -254,15 +321,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("n")).otherwise(F.col("hub.n")).alias("n"),
                         F.when(F.col("doc_id") < F.col("hub.doc_id"), F.col("hub.n")).otherwise(F.col("n")).alias("m")))
         pairs = materialize(hub_pairs(near), "pairs")
-        found = materialize(similar(pairs, sets_of(docs, pairs)), "links")
+        found = materialize(similar(pairs, sets_of(docs, pairs, n_docs)), "links")
         links, tried = (found, pairs) if links is None else (links.unionByName(found), tried.unionByName(pairs))
         joined = connected_components(links).withColumnRenamed("node", "doc_id")
-        apart = lists.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        # An id that occurs with several texts has several parities.
+        placed = alone.select("doc_id", "n", "odd1", "odd2").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        apart = lists.join(placed, ["doc_id", "n"])
         mixed = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
         apart = materialize(apart.join(mixed, "key"), "apart")
     # What the hubs have not joined is compared directly.
     rest = materialize(maps_agree(pairs_left(apart).join(tried, ["a", "b"], "left_anti"), alone), "pairs")
-    more = similar(rest, sets_of(docs, rest))
+    more = similar(rest, sets_of(docs, rest, n_docs))
     final = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     return (signed.select("doc_id", F.col("n").alias("n_shingles"), "n", "h1", "h2").join(first, ["n", "h1", "h2"], "left").join(final, "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
